@@ -98,7 +98,11 @@ def ingest_landed_files(spark: SparkSession, base: str, location: str | None = N
 
 def landed_file_report(spark: SparkSession, base: str) -> DataFrame:
     """Per landed file: kind, encoding, header, record counts and the file it repeats."""
-    files = tables.landed_files(spark, base)
+    return file_report(tables.landed_files(spark, base))
+
+
+def file_report(files: DataFrame) -> DataFrame:
+    """Audit rows for files in the binary-file layout (path, modification_time, length, content)."""
     summary = landed.file_summaries(files)
     valid = (
         landed.parse_records(files, encoding="detect", drop_header=True)

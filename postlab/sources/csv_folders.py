@@ -19,9 +19,13 @@ WRITE_OPTIONS = dict(
     sep=",", quote='"', escape='"', header="false", nullValue="", emptyValue='""',
     ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false", encoding="UTF-8",
 )
+# An unquoted empty field is null and a quoted empty field is the empty string.  The
+# parser reports the former as its null marker, so the marker must be a value that
+# never occurs as text.
+NULL_MARKER = "\u0000null\u0000"
 READ_OPTIONS = dict(
     sep=",", quote='"', escape='"', header="false", multiLine="true", mode="PERMISSIVE",
-    nullValue="", emptyValue="", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
+    nullValue=NULL_MARKER, emptyValue="", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
     encoding="UTF-8",
 )
 

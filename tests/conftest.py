@@ -13,8 +13,15 @@ def scale_dir(name: str) -> str:
     return os.path.join(data_root(), name)
 
 
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers import the library from the repository checkout.
+    current = os.environ.get("PYTHONPATH", "")
+    if REPO not in current.split(os.pathsep):
+        os.environ["PYTHONPATH"] = REPO + (os.pathsep + current if current else "")
     scratch = tempfile.mkdtemp(prefix="postlab-tests-")
     session = (
         SparkSession.builder.master("local[4]")
@@ -22,6 +29,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.driver.memory", "4g")
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
@@ -40,6 +48,11 @@ def small_dir():
     return scale_dir("sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_dir():
+    return scale_dir("odd")
+
+
 @pytest.fixture(scope="session")
 def mid_dir():
     return scale_dir("sf0.01")
