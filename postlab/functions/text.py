@@ -105,14 +105,14 @@ def mentions(text: Column | str) -> Column:
     )
 
 
+def token_pairs(toks: Column | str) -> Column:
+    """Adjacent pairs of a token array, joined by one space (linear in the array length)."""
+    t = _col(toks)
+    n = F.greatest(F.size(t) - 1, F.lit(0))
+    pairs = F.arrays_zip(F.slice(t, 1, n).alias("a"), F.slice(t, 2, n).alias("b"))
+    return F.transform(pairs, lambda p: F.concat(p["a"], F.lit(" "), p["b"]))
+
+
 def bigrams(text: Column | str) -> Column:
     """Adjacent pairs of non-empty tokens joined by one space."""
-    toks = nonempty_tokens(text)
-    return F.when(
-        F.size(toks) < 2, F.array().cast("array<string>")
-    ).otherwise(
-        F.transform(
-            F.sequence(F.lit(1), F.size(toks) - 1),
-            lambda i: F.concat(F.element_at(toks, i), F.lit(" "), F.element_at(toks, i + 1)),
-        )
-    )
+    return token_pairs(nonempty_tokens(text))

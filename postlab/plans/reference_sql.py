@@ -198,15 +198,6 @@ SELECT CAST(t AS DATE) AS day, hour(t)::INTEGER AS hour, count(*) AS n_posts,
 FROM p WHERE t IS NOT NULL GROUP BY ROLLUP (CAST(t AS DATE), hour(t))
 """
 
-FEED_LATENCY_BY_DAY = f"""
-WITH p AS (SELECT CAST(arrived_at AS DATE) AS day,
-                  floor((epoch_us(arrived_at) - epoch_us({_post_time('date')})) / 1000000)::BIGINT AS delay
-           FROM incoming_tweets WHERE {_post_time('date')} IS NOT NULL)
-SELECT day, count(*) AS n_rows, quantile_disc(delay, 0.5) AS p50_delay, quantile_disc(delay, 0.99) AS p99_delay,
-       max(delay) AS max_delay, count(*) FILTER (WHERE delay > 3600) AS n_over_1h
-FROM p GROUP BY day
-"""
-
 TOP_TERMS_BY_CLASS = f"""
 WITH t AS (SELECT target, unnest({_nonempty_tokens('text')}) AS term FROM tweets WHERE {CLEAN} AND target IN (0, 4)),
 c AS (SELECT target, term, count(*) AS occurrences FROM t GROUP BY ALL)
@@ -348,6 +339,215 @@ SELECT coalesce(a.term, b.term) AS term, old_index, new_index, old_weight, new_w
 FROM a FULL OUTER JOIN b ON a.term = b.term
 """
 
+
+_WSX = r"[ \t\n\r\f\x0B\xa0]"
+
+FEED_LATENCY_BY_DAY = f"""
+WITH p AS (SELECT CAST(arrived_at AS DATE) AS day,
+                  floor((epoch_us(arrived_at) - epoch_us({_post_time('date')})) / 1000000)::BIGINT AS delay
+           FROM incoming_tweets WHERE {_post_time('date')} IS NOT NULL),
+c AS (SELECT day, delay, count(*) AS c FROM p GROUP BY ALL),
+w AS (SELECT *, sum(c) OVER (PARTITION BY day ORDER BY delay) AS cum, sum(c) OVER (PARTITION BY day) AS n FROM c)
+SELECT day, any_value(n)::BIGINT AS n_rows, min(delay) FILTER (WHERE cum >= 0.5 * n) AS p50_delay,
+       min(delay) FILTER (WHERE cum >= 0.99 * n) AS p99_delay, max(delay) AS max_delay,
+       coalesce(sum(c) FILTER (WHERE delay > 3600), 0)::BIGINT AS n_over_1h
+FROM w GROUP BY day
+"""
+
+CLEAN_TEXT = f"""
+WITH d AS (SELECT ids, text, replace(replace(replace(replace(text, '&quot;', '"'), '&lt;', '<'), '&gt;', '>'), '&amp;', '&') AS t
+           FROM tweets WHERE text IS NOT NULL),
+u AS (SELECT ids, text, regexp_replace(t, '(^|{_WSX})https?://[^ \t\n\r\f\x0B\xa0]*', '\\1URL', 'g') AS t FROM d),
+m AS (SELECT ids, text, regexp_replace(t, '@[A-Za-z0-9_]+', '@USER', 'g') AS t FROM u)
+SELECT ids, text, lower(trim(regexp_replace(t, '{_WSX}+', ' ', 'g'), ' ')) AS clean_text FROM m
+"""
+
+HASHTAG_SENTIMENT = r"""
+WITH h AS (SELECT DISTINCT rid, target, lower(tag) AS hashtag FROM
+  (SELECT row_number() OVER () AS rid, target,
+          regexp_extract_all(text, '(^|[^\p{L}\p{Nd}_])(#[\p{L}\p{Nd}_]+)', 2) AS tags
+   FROM tweets WHERE target IN (0, 4) AND text IS NOT NULL), unnest(tags) AS u(tag))
+SELECT hashtag, count(*) AS n_rows, count(*) FILTER (WHERE target = 4) AS n_positive,
+       count(*) FILTER (WHERE target = 4) / count(*) AS positive_share
+FROM h GROUP BY hashtag HAVING count(*) >= 3
+"""
+
+PROFILE_COLUMNS = " UNION ALL ".join(
+    f"""SELECT '{c}' AS "column", count(*) AS n_rows, count(*) FILTER (WHERE v IS NULL) AS n_null,
+       count(DISTINCT v) AS n_distinct, min(length(v))::INTEGER AS min_length, max(length(v))::INTEGER AS max_length,
+       {"count(*) FILTER (WHERE regexp_full_match(v, '" + _WSX + "*'))" if c in ("date", "flag", "user", "text") else "0::BIGINT"} AS n_blank
+FROM (SELECT CAST("{c}" AS VARCHAR) AS v FROM tweets)"""
+    for c in ("target", "ids", "date", "flag", "user", "text")
+)
+
+QUARANTINE_INVALID_ROWS = f"""
+SELECT target, ids, date, flag, "user", text,
+  CASE WHEN ids IS NULL THEN 'null_ids'
+       WHEN target IS NULL OR target NOT IN (0, 4) THEN 'bad_target'
+       WHEN "user" IS NULL THEN 'null_user'
+       WHEN text IS NULL THEN 'null_text'
+       WHEN regexp_full_match(text, '{_WSX}*') THEN 'blank_text'
+       WHEN {_post_time('date')} IS NULL THEN 'bad_date' END AS reason
+FROM tweets
+"""
+
+TEXT_LENGTH_STATS = f"""
+WITH r AS (SELECT target, length(text) AS len, len({_tokens('text')}) AS ntok FROM tweets WHERE text IS NOT NULL),
+c AS (SELECT target, len, count(*) AS c FROM r GROUP BY ALL),
+w AS (SELECT *, sum(c) OVER (PARTITION BY target ORDER BY len) AS cum, sum(c) OVER (PARTITION BY target) AS n FROM c),
+q AS (SELECT target, min(len) FILTER (WHERE cum >= 0.5 * n) AS median_length,
+             min(len) FILTER (WHERE cum >= 0.99 * n) AS p99_length FROM w GROUP BY target),
+b AS (SELECT target, count(*) AS n_rows, avg(len) AS mean_length, min(len)::INTEGER AS min_length,
+             max(len)::INTEGER AS max_length, avg(ntok) AS mean_tokens FROM r GROUP BY target)
+SELECT b.target, n_rows, mean_length, min_length, median_length::INTEGER AS median_length,
+       p99_length::INTEGER AS p99_length, max_length, mean_tokens
+FROM b JOIN q ON b.target IS NOT DISTINCT FROM q.target
+"""
+
+SHUFFLE_ROWS = f"""
+SELECT (row_number() OVER (ORDER BY {_unit_hash('shuffle', 'ids')}, ids NULLS FIRST, target NULLS FIRST, date NULLS FIRST,
+        flag NULLS FIRST, "user" NULLS FIRST, text NULLS FIRST) - 1) AS position, target, ids, date, flag, "user", text
+FROM tweets
+"""
+
+ROW_INDEX = """
+SELECT (row_number() OVER (ORDER BY ids NULLS LAST, target NULLS FIRST, date NULLS FIRST, flag NULLS FIRST,
+        "user" NULLS FIRST, text NULLS FIRST) - 1) AS row_index, ids, text
+FROM tweets
+"""
+
+_TRIMMED = r"regexp_replace(text, '^[ \t\n\r\f\x0B\xa0]+|[ \t\n\r\f\x0B\xa0]+$', '', 'g')"
+
+TRAIN_INCOMING_OVERLAP = f"""
+WITH c AS (SELECT ids, {_TRIMMED} AS t FROM tweets),
+inc AS (SELECT DISTINCT ids, text, {_TRIMMED} AS t FROM incoming_tweets),
+bi AS (SELECT ids, count(*) AS n_id FROM c WHERE ids IS NOT NULL GROUP BY ids),
+bt AS (SELECT t, count(*) AS n_text FROM c WHERE t IS NOT NULL AND t <> '' GROUP BY t),
+bb AS (SELECT ids, t, count(*) AS n_both FROM c WHERE ids IS NOT NULL AND t IS NOT NULL AND t <> '' GROUP BY ALL),
+j AS (SELECT inc.ids, inc.text, coalesce(n_id, 0) AS n_id, coalesce(n_text, 0) AS n_text, coalesce(n_both, 0) AS n_both
+      FROM inc LEFT JOIN bi ON inc.ids = bi.ids LEFT JOIN bt ON inc.t = bt.t
+      LEFT JOIN bb ON inc.ids = bb.ids AND inc.t = bb.t)
+SELECT ids, text, CASE WHEN n_both > 0 THEN 'both' WHEN n_id > 0 THEN 'id' ELSE 'text' END AS match,
+       (n_id + n_text - n_both)::BIGINT AS n_corpus_rows
+FROM j WHERE n_id > 0 OR n_text > 0
+"""
+
+EXPLAIN_PREDICTION = f"""WITH {_MODEL},
+p AS (SELECT row_number() OVER () AS rid, * FROM (SELECT DISTINCT ids, "user", text FROM incoming_tweets
+      WHERE ids IS NOT NULL AND "user" IS NOT NULL AND text IS NOT NULL)),
+tok AS (SELECT rid, unnest({_tokens('text')}) AS term FROM p),
+c AS (SELECT rid, term, count(*) * any_value(mt.idf) * any_value(mt.coefficient) AS contribution
+      FROM tok JOIN mt USING (term) GROUP BY rid, term),
+r AS (SELECT *, (row_number() OVER (PARTITION BY rid ORDER BY abs(contribution) DESC, term))::INTEGER AS rank FROM c)
+SELECT p.ids, p."user", rank, term, contribution FROM r JOIN p USING (rid) WHERE rank <= 3
+"""
+
+_FIRST_POSTS = """(SELECT ids, "user", text, min(arrived_at) AS arrived_at, arg_min(target, arrived_at) AS target
+  FROM incoming_tweets WHERE ids IS NOT NULL AND "user" IS NOT NULL AND text IS NOT NULL GROUP BY ids, "user", text)"""
+
+SENTIMENT_BY_DAY = f"""WITH {_scored(_FIRST_POSTS, 'true')}
+SELECT CAST(arrived_at AS DATE) AS day, count(*) AS n_posts,
+       count(*) FILTER (WHERE {_with_code()} = 4) AS n_predicted_positive,
+       count(*) FILTER (WHERE {_with_code()} = 4) / count(*) AS predicted_positive_share,
+       count(*) FILTER (WHERE target IN (0, 4)) AS n_labelled,
+       CASE WHEN count(*) FILTER (WHERE target IN (0, 4)) > 0
+            THEN count(*) FILTER (WHERE target = 4) / count(*) FILTER (WHERE target IN (0, 4)) END AS labelled_positive_share
+FROM scored GROUP BY 1
+"""
+
+_FEEDBACK_ROWS = """(SELECT ids, text, target, min(arrived_at) AS arrived_at FROM incoming_tweets
+  WHERE ids IS NOT NULL AND "user" IS NOT NULL AND text IS NOT NULL
+    AND list_position((SELECT label_order FROM models WHERE status = 'complete' ORDER BY created_at DESC, model_id DESC LIMIT 1),
+                      CAST(target AS VARCHAR)) > 0
+  GROUP BY ids, text, target)"""
+
+FEEDBACK_ACCURACY_BY_DAY = f"""WITH {_scored(_FEEDBACK_ROWS, 'true')}
+SELECT CAST(arrived_at AS DATE) AS day, count(*) AS n_rows, count(*) FILTER (WHERE prediction = label) AS n_correct,
+       count(*) FILTER (WHERE prediction = label) / count(*) AS accuracy
+FROM scored GROUP BY 1
+"""
+
+MODEL_AGREEMENT = f"""
+WITH cm AS (SELECT * FROM models WHERE status = 'complete'),
+mt AS (SELECT DISTINCT t.model_id, t.term_index, t.term, t.idf, t.coefficient FROM model_terms t JOIN cm USING (model_id)),
+r AS (SELECT row_number() OVER () AS rid, text FROM incoming_tweets WHERE ids IS NOT NULL AND "user" IS NOT NULL AND text IS NOT NULL),
+tok AS (SELECT rid, unnest({_tokens('text')}) AS term FROM r),
+s AS (SELECT rid, model_id, sum(idf * coefficient) AS s FROM tok JOIN mt USING (term) GROUP BY ALL),
+g AS (SELECT r.rid, cm.model_id, cm.intercept + coalesce(s.s, 0) AS margin, cm.threshold, cm.label_order
+      FROM r CROSS JOIN cm LEFT JOIN s ON s.rid = r.rid AND s.model_id = cm.model_id),
+p AS (SELECT rid, model_id, label_order[CASE WHEN 1 / (1 + exp(-margin)) > threshold THEN 2 ELSE 1 END] AS code FROM g)
+SELECT a.model_id AS model_a, b.model_id AS model_b, count(*) AS n_rows, count(*) FILTER (WHERE a.code = b.code) AS n_agree,
+       count(*) FILTER (WHERE a.code = b.code) / count(*) AS agreement
+FROM p a JOIN p b ON a.rid = b.rid AND a.model_id < b.model_id GROUP BY ALL
+"""
+
+NGRAM_FEATURES = f"""
+WITH r AS (SELECT row_number() OVER () AS rid, target, {_nonempty_tokens('text')} AS t FROM tweets WHERE {CLEAN}),
+x AS (SELECT rid, target, unnest(t) AS tok, generate_subscripts(t, 1) AS pos FROM r),
+b AS (SELECT x.rid, x.target, x.tok || ' ' || y.tok AS bigram FROM x JOIN x AS y ON x.rid = y.rid AND y.pos = x.pos + 1),
+o AS (SELECT bigram, count(*) AS occurrences FROM b GROUP BY bigram),
+d AS (SELECT bigram, count(*) AS doc_freq, count(*) FILTER (WHERE target = 4) AS n_positive
+      FROM (SELECT DISTINCT rid, target, bigram FROM b) GROUP BY bigram)
+SELECT bigram, occurrences, doc_freq, n_positive FROM d JOIN o USING (bigram) WHERE doc_freq >= 5
+"""
+
+UPSERT_CORPUS = """
+WITH base AS (SELECT * FROM tweets WHERE ids IS NOT NULL QUALIFY row_number() OVER (PARTITION BY ids
+                ORDER BY text NULLS LAST, "user" NULLS LAST, date NULLS LAST, flag NULLS LAST, target NULLS LAST) = 1),
+upd AS (SELECT target, ids, date, flag, "user", text FROM incoming_tweets WHERE ids IS NOT NULL AND target IN (0, 4)
+        QUALIFY row_number() OVER (PARTITION BY ids ORDER BY arrived_at DESC, text DESC NULLS LAST) = 1),
+j AS (SELECT b.target AS bt, b.ids AS bi, b.date AS bd, b.flag AS bf, b."user" AS bu, b.text AS bx,
+             u.target AS ut, u.ids AS ui, u.date AS ud, u.flag AS uf, u."user" AS uu, u.text AS ux
+      FROM base b FULL OUTER JOIN upd u ON b.ids = u.ids),
+k AS (SELECT *, ui IS NOT NULL AND (bi IS NULL OR bt IS DISTINCT FROM ut OR bu IS DISTINCT FROM uu OR bx IS DISTINCT FROM ux) AS take FROM j)
+SELECT CASE WHEN take THEN ut ELSE bt END AS target, CASE WHEN take THEN ui ELSE bi END AS ids,
+       CASE WHEN take THEN ud ELSE bd END AS date, CASE WHEN take THEN uf ELSE bf END AS flag,
+       CASE WHEN take THEN uu ELSE bu END AS "user", CASE WHEN take THEN ux ELSE bx END AS text,
+       CASE WHEN bi IS NULL THEN 'inserted' WHEN take THEN 'updated' ELSE 'corpus' END AS source
+FROM k
+"""
+
+_LATEST_DELIVERY = """(SELECT * FROM incoming_tweets WHERE ids IS NOT NULL AND "user" IS NOT NULL AND text IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY ids ORDER BY arrived_at DESC, text DESC) = 1)"""
+
+MERGE_PREDICTIONS = f"""WITH {_scored(_LATEST_DELIVERY, 'true')}
+SELECT ids, "user", text, arrived_at, probability, {_with_code()} AS predicted_target FROM scored
+"""
+
+SCORE_INCOMING_STREAM = f"""WITH {_scored('incoming_tweets', CLEAN)}
+SELECT ids, "user", text, arrived_at, margin, probability, prediction, {_with_code()} AS predicted_target FROM scored
+"""
+
+STREAM_DEDUPE_POSTS = """
+SELECT target, ids, date, flag, "user", text, arrived_at FROM incoming_tweets WHERE ids IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY ids ORDER BY arrived_at, text NULLS LAST) = 1
+"""
+
+STREAM_USER_ACTIVITY = f"""
+SELECT {_TRIM_USER} AS "user", count(*) AS n_posts, count(*) FILTER (WHERE target IN (0, 4)) AS n_labelled,
+       count(*) FILTER (WHERE target = 4) AS n_positive, max(arrived_at) AS last_arrived_at
+FROM incoming_tweets WHERE "user" IS NOT NULL GROUP BY 1
+"""
+
+_MARKED = f"""
+ev AS (SELECT *, {_post_time('date')} AS post_time FROM incoming_tweets
+       WHERE ids IS NOT NULL AND "user" IS NOT NULL AND text IS NOT NULL AND {_post_time('date')} IS NOT NULL),
+marked AS (SELECT *, max(post_time) OVER (ORDER BY arrived_at RANGE BETWEEN UNBOUNDED PRECEDING
+                AND INTERVAL 1 MICROSECOND PRECEDING) - INTERVAL 1 HOUR AS watermark FROM ev)"""
+
+STREAM_LATE_ROWS = f"""WITH {_MARKED}
+SELECT ids, "user", post_time, arrived_at, floor((epoch_us(watermark) - epoch_us(post_time)) / 1000000)::BIGINT AS lateness
+FROM marked WHERE post_time < watermark
+"""
+
+STREAM_SENTIMENT_WINDOWS = f"""WITH {_MARKED},
+k AS (SELECT * EXCLUDE (watermark) FROM marked WHERE watermark IS NULL OR post_time >= watermark),
+{_scored('k', 'true')}
+SELECT date_trunc('hour', post_time) AS window_start, count(*) AS n_posts,
+       count(*) FILTER (WHERE {_with_code()} = 4) AS n_predicted_positive
+FROM scored GROUP BY 1
+"""
+
 ALL = {
     "clean_posts": CLEAN_POSTS,
     "tokenize": TOKENIZE,
@@ -387,4 +587,24 @@ ALL = {
     "oov_rate_by_day": OOV_RATE_BY_DAY,
     "top_weighted_terms": TOP_WEIGHTED_TERMS,
     "model_diff": MODEL_DIFF,
+    "clean_text": CLEAN_TEXT,
+    "hashtag_sentiment": HASHTAG_SENTIMENT,
+    "profile_columns": PROFILE_COLUMNS,
+    "quarantine_invalid_rows": QUARANTINE_INVALID_ROWS,
+    "text_length_stats": TEXT_LENGTH_STATS,
+    "shuffle_rows": SHUFFLE_ROWS,
+    "row_index": ROW_INDEX,
+    "train_incoming_overlap": TRAIN_INCOMING_OVERLAP,
+    "explain_prediction": EXPLAIN_PREDICTION,
+    "sentiment_by_day": SENTIMENT_BY_DAY,
+    "feedback_accuracy_by_day": FEEDBACK_ACCURACY_BY_DAY,
+    "model_agreement": MODEL_AGREEMENT,
+    "ngram_features": NGRAM_FEATURES,
+    "upsert_corpus": UPSERT_CORPUS,
+    "merge_predictions": MERGE_PREDICTIONS,
+    "score_incoming_stream": SCORE_INCOMING_STREAM,
+    "stream_dedupe_posts": STREAM_DEDUPE_POSTS,
+    "stream_user_activity": STREAM_USER_ACTIVITY,
+    "stream_late_rows": STREAM_LATE_ROWS,
+    "stream_sentiment_windows": STREAM_SENTIMENT_WINDOWS,
 }
