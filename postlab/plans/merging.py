@@ -28,7 +28,7 @@ def corpus_base(corpus: DataFrame) -> DataFrame:
 
 
 def latest_labelled_updates(incoming: DataFrame) -> DataFrame:
-    """One labelled incoming row per ids: latest arrived_at, ties to the larger text."""
+    """One labelled incoming row per ids: latest arrived_at, ties to the larger text, then larger other values."""
     rows = incoming.where(F.col("ids").isNotNull() & F.col("target").isin(0, 4))
     best = rows.groupBy("ids").agg(
         F.max(F.struct("arrived_at", "text", F.struct(*POST_COLUMNS).alias("row"))).alias("b")

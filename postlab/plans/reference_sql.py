@@ -442,8 +442,9 @@ r AS (SELECT *, (row_number() OVER (PARTITION BY rid ORDER BY abs(contribution)
 SELECT p.ids, p."user", rank, term, contribution FROM r JOIN p USING (rid) WHERE rank <= 3
 """
 
-_FIRST_POSTS = """(SELECT ids, "user", text, min(arrived_at) AS arrived_at, arg_min(target, arrived_at) AS target
-  FROM incoming_tweets WHERE ids IS NOT NULL AND "user" IS NOT NULL AND text IS NOT NULL GROUP BY ids, "user", text)"""
+_FIRST_POSTS = """(SELECT ids, "user", text, arrived_at, target FROM incoming_tweets
+  WHERE ids IS NOT NULL AND "user" IS NOT NULL AND text IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY ids, "user", text ORDER BY arrived_at, target NULLS FIRST) = 1)"""
 
 SENTIMENT_BY_DAY = f"""WITH {_scored(_FIRST_POSTS, 'true')}
 SELECT CAST(arrived_at AS DATE) AS day, count(*) AS n_posts,
@@ -495,7 +496,8 @@ UPSERT_CORPUS = """
 WITH base AS (SELECT * FROM tweets WHERE ids IS NOT NULL QUALIFY row_number() OVER (PARTITION BY ids
                 ORDER BY text NULLS LAST, "user" NULLS LAST, date NULLS LAST, flag NULLS LAST, target NULLS LAST) = 1),
 upd AS (SELECT target, ids, date, flag, "user", text FROM incoming_tweets WHERE ids IS NOT NULL AND target IN (0, 4)
-        QUALIFY row_number() OVER (PARTITION BY ids ORDER BY arrived_at DESC, text DESC NULLS LAST) = 1),
+        QUALIFY row_number() OVER (PARTITION BY ids ORDER BY arrived_at DESC, text DESC NULLS LAST, target DESC NULLS LAST,
+                                   date DESC NULLS LAST, flag DESC NULLS LAST, "user" DESC NULLS LAST) = 1),
 j AS (SELECT b.target AS bt, b.ids AS bi, b.date AS bd, b.flag AS bf, b."user" AS bu, b.text AS bx,
              u.target AS ut, u.ids AS ui, u.date AS ud, u.flag AS uf, u."user" AS uu, u.text AS ux
       FROM base b FULL OUTER JOIN upd u ON b.ids = u.ids),
@@ -508,7 +510,7 @@ FROM k
 """
 
 _LATEST_DELIVERY = """(SELECT * FROM incoming_tweets WHERE ids IS NOT NULL AND "user" IS NOT NULL AND text IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY ids ORDER BY arrived_at DESC, text DESC) = 1)"""
+  QUALIFY row_number() OVER (PARTITION BY ids ORDER BY arrived_at DESC, text DESC, "user" DESC) = 1)"""
 
 MERGE_PREDICTIONS = f"""WITH {_scored(_LATEST_DELIVERY, 'true')}
 SELECT ids, "user", text, arrived_at, probability, {_with_code()} AS predicted_target FROM scored

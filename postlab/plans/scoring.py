@@ -240,9 +240,9 @@ def sentiment_by_day(spark: SparkSession, base: str) -> DataFrame:
     """Daily volume, predicted positive share and labelled positive share of distinct posts."""
     model = saved_model(spark, base)
     rows = _not_null(tables.incoming(spark, base), ["ids", "user", "text"])
-    first = rows.groupBy("ids", "user", "text").agg(
-        F.min("arrived_at").alias("arrived_at"),
-        F.min_by("target", "arrived_at").alias("target"),
+    # earliest delivery per post; a tie on arrival time goes to the missing code, then the smaller code
+    first = rows.groupBy("ids", "user", "text").agg(F.min(F.struct("arrived_at", "target")).alias("_f")).select(
+        "ids", "user", "text", "_f.arrived_at", "_f.target"
     )
     scored = M.score(first, model)
     per = scored.groupBy(utc_date("arrived_at").alias("day")).agg(

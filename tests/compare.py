@@ -43,23 +43,45 @@ def _norm(v, digits):
     return v
 
 
-def rows_of_spark(df, digits=6):
+class Row(tuple):
+    """A result row whose floats compare equal within a small tolerance."""
+
+    def __eq__(self, other):
+        if len(self) != len(other):
+            return False
+        for a, b in zip(self, other):
+            if isinstance(a, float) and isinstance(b, float):
+                if not math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6):
+                    return False
+            elif a != b:
+                return False
+        return True
+
+    def __ne__(self, other):
+        return not self.__eq__(other)
+
+    __hash__ = tuple.__hash__
+
+
+def _key(row, digits=4):
+    return repr(tuple(round(v, digits) if isinstance(v, float) else v for v in row))
+
+
+def rows_of_spark(df, digits=12):
     cols = df.columns
-    return cols, sorted((tuple(_norm(r[c], digits) for c in cols) for r in df.collect()), key=repr)
+    return cols, sorted((Row(_norm(r[c], digits) for c in cols) for r in df.collect()), key=_key)
 
 
-def rows_of_sql(con, sql, cols, digits=6):
+def rows_of_sql(con, sql, cols, digits=12):
     rel = con.sql(sql)
     names = rel.columns
     idx = [names.index(c) for c in cols]
-    return sorted((tuple(_norm(r[i], digits) for i in idx) for r in rel.fetchall()), key=repr)
+    return sorted((Row(_norm(r[i], digits) for i in idx) for r in rel.fetchall()), key=_key)
 
 
 def diff(spark_rows, sql_rows, limit=5):
     """Rows only on one side (multiset difference), for a readable assertion message."""
-    from collections import Counter
-
-    a, b = Counter(spark_rows), Counter(sql_rows)
-    only_a = list((a - b).elements())[:limit]
-    only_b = list((b - a).elements())[:limit]
-    return only_a, only_b
+    pairs = [(x, y) for x, y in zip(spark_rows, sql_rows) if x != y]
+    if len(spark_rows) != len(sql_rows):
+        return f"{len(spark_rows)} rows against {len(sql_rows)}", pairs[:limit]
+    return [p[0] for p in pairs[:limit]], [p[1] for p in pairs[:limit]]
