@@ -15,40 +15,32 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# English month abbreviations in calendar order.
-MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
-PACIFIC = "America/Los_Angeles"
 
-POST_DATE = r"^[A-Za-z]{3} ([A-Za-z]{3}) (\d{2}) (\d{2}):(\d{2}):(\d{2}) (PDT|PST|UTC) (\d{4})\z"
-ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
+POST_DATE = r"^[A-Za-z]{3} [A-Za-z]{3} \d{2} \d{2}:\d{2}:\d{2} (PDT|PST|UTC) \d{4}\z"
+ISO_DATE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
 def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _part(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx).cast("int")
+def _utc_wall(instant: Column) -> Column:
+    """An instant as UTC wall-clock time, whatever the session time zone."""
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), instant.cast("timestamp_ntz"))
 
 
 def parse_post_time(date: Column | str) -> Column:
-    """UTC wall-clock time of a post date, or null when the text does not parse."""
+    """UTC wall-clock time of a post date, or null when the text does not parse.
+
+    The shape is checked once with a regular expression; the day name is then
+    skipped and the rest parsed with one datetime pattern.  The zone letters
+    resolve to their region (PDT and PST to the US Pacific zone, with the
+    offset in force on that date).  Impossible dates and times give null.
+    """
     d = _c(date)
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.regexp_extract(d, POST_DATE, 1))
-    local = F.try_make_timestamp_ntz(
-        _part(d, POST_DATE, 7), month.cast("int"), _part(d, POST_DATE, 2),
-        _part(d, POST_DATE, 3), _part(d, POST_DATE, 4), _part(d, POST_DATE, 5).cast("decimal(16,6)"),
-    )
-    zone = F.regexp_extract(d, POST_DATE, 6)
-    post_form = F.when(zone == "UTC", local).otherwise(F.convert_timezone(F.lit(PACIFIC), F.lit("UTC"), local))
-    iso_form = F.try_make_timestamp_ntz(
-        _part(d, ISO_DATE, 1), _part(d, ISO_DATE, 2), _part(d, ISO_DATE, 3),
-        _part(d, ISO_DATE, 4), _part(d, ISO_DATE, 5), _part(d, ISO_DATE, 6).cast("decimal(16,6)"),
-    )
-    return (
-        F.when(d.rlike(POST_DATE) & (month > 0) & local.isNotNull(), post_form)
-        .when(d.rlike(ISO_DATE), iso_form)
-    )
+    post_form = F.try_to_timestamp(F.substring(d, 5, 64), F.lit("MMM dd HH:mm:ss z yyyy"))
+    iso_form = F.try_to_timestamp(F.concat(d, F.lit(" UTC")), F.lit("yyyy-MM-dd HH:mm:ss z"))
+    return F.when(d.rlike(POST_DATE), _utc_wall(post_form)).when(d.rlike(ISO_DATE), _utc_wall(iso_form))
 
 
 def utc_date(ts: Column | str) -> Column:

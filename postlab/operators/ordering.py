@@ -98,10 +98,26 @@ TRAIN_SPLIT = ([0.95, 0.025, 0.025], ["train", "validation", "test"], "2000")
 
 
 def weighted_split(df: DataFrame, weights: list[float] | None = None, names: list[str] | None = None,
-                   seed: str | None = None, key: str = "ids") -> DataFrame:
-    """Add a ``split`` column; rows sharing the key fall on the same side."""
+                   seed: str | None = None, key: str = "ids", method: str = "hash") -> DataFrame:
+    """Add a ``split`` column.
+
+    ``method='hash'`` (default) uses the seeded md5 of the key: rows sharing
+    the key fall on the same side and membership never depends on
+    partitioning.  ``method='random'`` uses ``DataFrame.randomSplit`` with an
+    integer seed, whose membership does depend on the input partitioning.
+    """
     w, nm, sd = TRAIN_SPLIT
-    return df.withColumn("split", split_column(key, weights or w, names or nm, seed or sd))
+    weights, names, seed = weights or w, names or nm, seed or sd
+    if method == "hash":
+        return df.withColumn("split", split_column(key, weights, names, seed))
+    if method != "random":
+        raise ValueError(f"unknown split method {method!r}")
+    parts = df.randomSplit(weights, seed=int(seed) if str(seed).isdigit() else abs(hash(seed)) % (2**31))
+    out = None
+    for part, name in zip(parts, names):
+        tagged = part.withColumn("split", F.lit(name))
+        out = tagged if out is None else out.unionByName(tagged)
+    return out
 
 
 def stratified_sample(df: DataFrame, fractions: dict[int, float], seed: str = "sample",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlab.operators import metrics, ordering, storage, training
+from postlab.operators import ordering, storage, training
 from postlab.operators import model as M
 from postlab.plans import files
 from postlab.session import job_location, storage_base
@@ -76,7 +76,11 @@ def score_and_publish(spark: SparkSession, base: str, location: str | None = Non
 
 
 def nightly_run(spark: SparkSession, base: str, location: str | None = None, n: int = 10000) -> DataFrame:
-    """Prepare the corpus once, fit or reuse the model, evaluate it, score and publish the holdout."""
+    """Prepare the corpus once, fit or reuse the model, evaluate it, score and publish the holdout.
+
+    When the holdout takes every row there is nothing to fit on: no model is
+    saved, nothing is exported and the metrics are null.
+    """
     from postlab.plans.training import evaluate
 
     location = location or job_location(spark, "nightly", base)
@@ -85,12 +89,16 @@ def nightly_run(spark: SparkSession, base: str, location: str | None = None, n:
     clean = staged.where("target IS NOT NULL AND ids IS NOT NULL AND user IS NOT NULL AND text IS NOT NULL")
     pool = ordering.weighted_split(clean.where(F.col("part") == "pool"))
     incoming = clean.where(F.col("part") == "incoming")
-    pipeline, reused = training.load_or_fit(pool.where(F.col("split") == "train"), f"{location}/model")
-    quality = evaluate(pipeline, pool.where(F.col("split") == "test"))
-    text_model = training.to_text_model(pipeline)
-    export_loc = f"{location}/export"
-    export_predictions(M.score(incoming.select("target", "ids", "user", "text"), text_model, keep_vectors=True), export_loc)
-    publish_export(spark, export_loc, "predictions", f"{location}/published")
+    train = pool.where(F.col("split") == "train")
+    reused = False
+    quality = {"accuracy": None, "roc_auc": None}
+    if storage.is_committed(spark, f"{location}/model") or train.limit(1).count() > 0:
+        pipeline, reused = training.load_or_fit(train, f"{location}/model")
+        quality = evaluate(pipeline, pool.where(F.col("split") == "test"))
+        text_model = training.to_text_model(pipeline)
+        export_loc = f"{location}/export"
+        export_predictions(M.score(incoming.select("target", "ids", "user", "text"), text_model, keep_vectors=True), export_loc)
+        publish_export(spark, export_loc, "predictions", f"{location}/published")
     counts = staged.groupBy().agg(
         F.count_if(F.col("part") == "pool").alias("n_pool"),
         F.count_if(F.col("part") == "incoming").alias("n_incoming"),

@@ -85,3 +85,17 @@ def test_latest_complete_model_is_chosen(spark, small_dir):
     complete = models.where(F.col("status") == "complete").orderBy(F.col("created_at").desc()).first()
     assert chosen == complete["model_id"]
     assert M.complete_models(models, terms).where(F.col("status") != "complete").count() == 0
+
+
+def test_fixed_label_order(spark):
+    pipeline = training.fit_text_model(_docs(spark), label_order=["0", "4"])
+    assert training.to_text_model(pipeline).label_order == ("0", "4")
+
+
+def test_random_split_option_is_complete(spark, small_dir):
+    from postlab.operators import ordering
+
+    df = tables.tweets(spark, small_dir)
+    out = ordering.weighted_split(df, method="random")
+    assert out.count() == df.count()
+    assert {r["split"] for r in out.select("split").distinct().collect()} <= {"train", "validation", "test"}
