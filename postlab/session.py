@@ -13,6 +13,7 @@ Nothing here starts a session: callers pass their own.  Two locations matter:
 from __future__ import annotations
 
 import hashlib
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -20,12 +21,21 @@ STORAGE_KEY = "postlab.storage.base"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint directory; raises when none is configured."""
-    configured = spark.sparkContext.getCheckpointDir()
+    """The session's checkpoint directory.
+
+    Read from the context or from ``spark.checkpoint.dir``.  A session on a
+    local master with neither gets a fresh temporary folder (it has only one
+    machine); on a cluster a missing setting is an error, since lineage must
+    be cut on shared storage.
+    """
+    sc = spark.sparkContext
+    configured = sc.getCheckpointDir()
     if not configured:
         configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and sc.master.startswith("local"):
+            configured = tempfile.mkdtemp(prefix="postlab-checkpoints-")
         if configured:
-            spark.sparkContext.setCheckpointDir(configured)
+            sc.setCheckpointDir(configured)
     if not configured:
         raise RuntimeError(
             "No checkpoint directory: set spark.checkpoint.dir to shared storage "
