@@ -550,6 +550,25 @@ SELECT date_trunc('hour', post_time) AS window_start, count(*) AS n_posts,
 FROM scored GROUP BY 1
 """
 
+MODEL_DRIFT_BY_DAY = f"""
+WITH cm AS (SELECT * FROM models WHERE status = 'complete' ORDER BY created_at DESC, model_id DESC LIMIT 2),
+ranked AS (SELECT *, row_number() OVER (ORDER BY created_at DESC, model_id DESC) AS k FROM cm),
+mt AS (SELECT DISTINCT t.model_id, t.term_index, t.term, t.idf, t.coefficient FROM model_terms t JOIN ranked USING (model_id)),
+r AS (SELECT row_number() OVER () AS rid, CAST(arrived_at AS DATE) AS day, text, {_tokens('text')} AS w
+      FROM incoming_tweets WHERE ids IS NOT NULL AND "user" IS NOT NULL AND text IS NOT NULL),
+tok AS (SELECT rid, unnest(w) AS term FROM r),
+s AS (SELECT rid, model_id, sum(idf * coefficient) AS s, count(*) AS n_in FROM tok JOIN mt USING (term) GROUP BY ALL),
+g AS (SELECT r.rid, r.day, len(r.w) AS n_tok, ranked.k, ranked.label_order, ranked.threshold,
+             1 / (1 + exp(-(ranked.intercept + coalesce(s.s, 0)))) AS p, coalesce(s.n_in, 0) AS n_in
+      FROM r CROSS JOIN ranked LEFT JOIN s ON s.rid = r.rid AND s.model_id = ranked.model_id),
+c AS (SELECT *, label_order[CASE WHEN p > threshold THEN 2 ELSE 1 END] AS code FROM g),
+a AS (SELECT x.rid, x.day, x.n_tok, x.n_in, x.p, CASE WHEN y.rid IS NULL THEN NULL ELSE (x.code = y.code)::INT END AS agree
+      FROM c x LEFT JOIN c y ON x.rid = y.rid AND y.k = 2 WHERE x.k = 1)
+SELECT day, count(*) AS n_rows, avg(agree) AS agreement, avg(p) AS mean_probability,
+       CASE WHEN sum(n_tok) > 0 THEN (sum(n_tok) - sum(n_in)) / sum(n_tok) END AS oov_share
+FROM a GROUP BY day
+"""
+
 ALL = {
     "clean_posts": CLEAN_POSTS,
     "tokenize": TOKENIZE,
@@ -609,4 +628,5 @@ ALL = {
     "stream_user_activity": STREAM_USER_ACTIVITY,
     "stream_late_rows": STREAM_LATE_ROWS,
     "stream_sentiment_windows": STREAM_SENTIMENT_WINDOWS,
+    "model_drift_by_day": MODEL_DRIFT_BY_DAY,
 }

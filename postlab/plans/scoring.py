@@ -257,3 +257,36 @@ def sentiment_by_day(spark: SparkSession, base: str) -> DataFrame:
         "n_labelled",
         F.when(F.col("n_labelled") > 0, F.col("_pos") / F.col("n_labelled")).alias("labelled_positive_share"),
     )
+
+
+def model_drift_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """Daily drift signals on the incoming feed, from one scan.
+
+    Per UTC arrival day: rows (ids, user and text present, repeat deliveries
+    counted), the share on which the two latest complete models predict the
+    same code, the latest model's mean probability of its label 1.0, and the
+    share of tokens outside the latest model's vocabulary.  With a single
+    complete model the agreement is null.
+    """
+    models = M.all_complete_models(tables.models(spark, base), tables.model_terms(spark, base))
+    models = sorted(models, key=lambda m: (m.created_at, m.model_id), reverse=True)[:2]
+    latest = models[0]
+    rows = _not_null(tables.incoming(spark, base), ["ids", "user", "text"]).select("text", "arrived_at")
+    scored = M.score(rows, latest, keep_vectors=True)
+    scored = scored.withColumn("_in_vocab", M.vector_sum("cv")).drop("cv", "features", "contrib")
+    agree = F.lit(None).cast("boolean")
+    if len(models) > 1:
+        other = models[1]
+        scored = M.score(scored, other, prefix="o_").drop("o_words", "o_margin", "o_probability", "o_prediction")
+        agree = F.col("predicted_target") == F.col("o_predicted_target")
+    per = scored.groupBy(utc_date("arrived_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.avg(agree.cast("double")).alias("agreement"),
+        F.avg("probability").alias("mean_probability"),
+        F.sum(F.size("words")).cast("long").alias("_tokens"),
+        F.sum(F.size("words") - F.col("_in_vocab")).alias("_oov"),
+    )
+    return per.select(
+        "day", "n_rows", "agreement", "mean_probability",
+        F.when(F.col("_tokens") > 0, F.col("_oov") / F.col("_tokens")).alias("oov_share"),
+    )
