@@ -113,21 +113,19 @@ def term_class_log_odds(spark: SparkSession, base: str) -> DataFrame:
     return features.term_class_log_odds(rows)
 
 
-def heavy_hitter_terms(spark: SparkSession, base: str, k: int = 100, support: float = 0.0005) -> DataFrame:
-    """Most frequent non-empty tokens; every term above ``2 * support`` of all tokens is kept.
-
-    Counts come from a partially aggregated group-by (memory per task is
-    bounded by its distinct terms and spills when needed); the total token
-    count is one scalar collected to the driver.
+def heavy_hitter_terms(spark: SparkSession, base: str, support: float = 0.001) -> DataFrame:
+    """Every non-empty token occurring in more than ``support`` of all token occurrences.
+
+    At most ``1 / support`` terms can qualify, so the result is bounded
+    whatever the corpus size.  Counts come from a partially aggregated
+    group-by (per-task memory is bounded by the task's distinct terms and
+    spills when needed); the total token count is one scalar on the driver.
+    The counts are exact, which meets any approximation bound.
     """
     toks = tables.tweets(spark, base).where(F.col("text").isNotNull()).select(F.explode(nonempty_tokens("text")).alias("term"))
     counts = toks.groupBy("term").agg(F.count(F.lit(1)).alias("approx_count"))
     total = counts.agg(F.sum("approx_count")).first()[0] or 0
-    return (
-        counts.where(F.col("approx_count") >= F.lit(support * total))
-        .orderBy(F.col("approx_count").desc(), F.col("term").asc())
-        .limit(k)
-    )
+    return counts.where(F.col("approx_count") > F.lit(support * total))
 
 
 def profile_columns(spark: SparkSession, base: str) -> DataFrame:
