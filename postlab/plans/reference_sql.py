@@ -569,6 +569,12 @@ SELECT day, count(*) AS n_rows, avg(agree) AS agreement, avg(p) AS mean_probabil
 FROM a GROUP BY day
 """
 
+HEAVY_HITTER_TERMS = f"""
+WITH t AS (SELECT unnest({_nonempty_tokens('text')}) AS term FROM tweets WHERE text IS NOT NULL),
+c AS (SELECT term, count(*) AS approx_count FROM t GROUP BY term)
+SELECT term, approx_count FROM c WHERE approx_count > 0.001 * (SELECT sum(approx_count) FROM c)
+"""
+
 ALL = {
     "clean_posts": CLEAN_POSTS,
     "tokenize": TOKENIZE,
@@ -629,4 +635,5 @@ ALL = {
     "stream_late_rows": STREAM_LATE_ROWS,
     "stream_sentiment_windows": STREAM_SENTIMENT_WINDOWS,
     "model_drift_by_day": MODEL_DRIFT_BY_DAY,
+    "heavy_hitter_terms": HEAVY_HITTER_TERMS,
 }
