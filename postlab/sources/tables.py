@@ -36,16 +36,16 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` stored under ``base``, spread over the task slots."""
-    return spread(spark.read.parquet(table_path(base, name)))
+    """Read the Parquet table ``name`` stored under ``base``."""
+    return spark.read.parquet(table_path(base, name))
 
 
 def tweets(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "tweets")
+    return spread(read_table(spark, base, "tweets"))
 
 
 def incoming(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "incoming_tweets")
+    return spread(read_table(spark, base, "incoming_tweets"))
 
 
 def models(spark: SparkSession, base: str) -> DataFrame:
@@ -57,4 +57,5 @@ def model_terms(spark: SparkSession, base: str) -> DataFrame:
 
 
 def landed_files(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "landed_files")
+    """Landed files, one row per file, spread so that files are parsed in parallel."""
+    return spread(read_table(spark, base, "landed_files"))
