@@ -522,7 +522,8 @@ SELECT ids, "user", text, arrived_at, margin, probability, prediction, {_with_co
 
 STREAM_DEDUPE_POSTS = """
 SELECT target, ids, date, flag, "user", text, arrived_at FROM incoming_tweets WHERE ids IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY ids ORDER BY arrived_at, text NULLS LAST) = 1
+QUALIFY row_number() OVER (PARTITION BY ids ORDER BY arrived_at, text NULLS LAST, target NULLS FIRST,
+                           date NULLS FIRST, flag NULLS FIRST, "user" NULLS FIRST) = 1
 """
 
 STREAM_USER_ACTIVITY = f"""
