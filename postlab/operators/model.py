@@ -72,14 +72,20 @@ def latest_model_id(models: DataFrame, terms: DataFrame) -> int | None:
 
 
 def load_text_model(models: DataFrame, terms: DataFrame, model_id: int | None = None) -> TextModel:
-    """Collect one saved model (the latest complete one by default)."""
+    """Collect one saved model (the latest complete one by default): two small jobs."""
     if model_id is None:
-        model_id = latest_model_id(models, terms)
-        if model_id is None:
+        header = (
+            complete_models(models, terms)
+            .orderBy(F.col("created_at").desc(), F.col("model_id").desc())
+            .first()
+        )
+        if header is None:
             raise LookupError("no complete saved model")
-    header = models.where(F.col("model_id") == F.lit(model_id)).first()
-    if header is None:
-        raise LookupError(f"model {model_id} not found")
+    else:
+        header = models.where(F.col("model_id") == F.lit(model_id)).first()
+        if header is None:
+            raise LookupError(f"model {model_id} not found")
+    model_id = int(header["model_id"])
     if header["vocab_size"] > MAX_VOCABULARY:
         raise ValueError(f"vocabulary of {header['vocab_size']} terms exceeds {MAX_VOCABULARY}")
     rows = (
@@ -96,7 +102,7 @@ def load_text_model(models: DataFrame, terms: DataFrame, model_id: int | None =
         intercept=float(header["intercept"]),
         threshold=float(header["threshold"]),
         label_order=tuple(header["label_order"]),
-        model_id=int(header["model_id"]),
+        model_id=model_id,
         name=header["name"],
         created_at=header["created_at"],
     )
@@ -124,12 +130,32 @@ def positive_code_index(model: TextModel, code: str = "4") -> int:
     return list(model.label_order).index(code)
 
 
+_COUNTERS: dict = {}
+
+
+def _counter(model: TextModel, words: str, out: str) -> CountVectorizerModel:
+    """The vocabulary stage for a model, built once per Spark application.
+
+    Building it hands the vocabulary to the JVM one term at a time, which
+    costs seconds for a large vocabulary, so the built stage is kept and only
+    its columns are changed for later uses.
+    """
+    from pyspark import SparkContext
+
+    key = (id(SparkContext._active_spark_context), hash(model.terms))
+    stage = _COUNTERS.get(key)
+    if stage is None:
+        stage = CountVectorizerModel.from_vocabulary(list(model.terms), inputCol=words, outputCol=out)
+        if len(_COUNTERS) >= 4:
+            _COUNTERS.pop(next(iter(_COUNTERS)))
+        _COUNTERS[key] = stage
+    return stage.copy({stage.inputCol: words, stage.outputCol: out})
+
+
 def vectorize(df: DataFrame, model: TextModel, words: str = "words", prefix: str = "") -> DataFrame:
     """Add ``cv`` (term counts), ``features`` (count * idf) and ``contrib``
     (count * idf * coefficient) sparse vectors from an existing token column."""
-    cv = CountVectorizerModel.from_vocabulary(
-        list(model.terms), inputCol=words, outputCol=prefix + "cv"
-    )
+    cv = _counter(model, words, prefix + "cv")
     idf = ElementwiseProduct(scalingVec=DenseVector(list(model.idf)), inputCol=prefix + "cv", outputCol=prefix + "features")
     coef = ElementwiseProduct(
         scalingVec=DenseVector(list(model.coefficients)), inputCol=prefix + "features", outputCol=prefix + "contrib"
