@@ -4,7 +4,7 @@ Nothing here starts a session: callers pass their own.  Two locations matter:
 
 * ``spark.checkpoint.dir`` (or ``SparkContext.setCheckpointDir``): shared
   storage where lineage is cut with ``DataFrame.checkpoint``.
-* ``postlab.storage.base``: where jobs that persist results (model saves,
+* ``spark.postlab.storage.base``: where jobs that persist results (model saves,
   staged corpus folders, published tables) write.  When unset, a
   ``postlab`` folder under the checkpoint directory is used, which is shared
   storage on a cluster.
@@ -17,7 +17,7 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-STORAGE_KEY = "postlab.storage.base"
+STORAGE_KEY = "spark.postlab.storage.base"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:

@@ -34,7 +34,7 @@ def spark():
         .config("spark.driver.memory", "4g")
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
-        .config("postlab.storage.base", os.path.join(scratch, "storage"))
+        .config("spark.postlab.storage.base", os.path.join(scratch, "storage"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
