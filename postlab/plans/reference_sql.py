@@ -576,6 +576,14 @@ c AS (SELECT term, count(*) AS approx_count FROM t GROUP BY term)
 SELECT term, approx_count FROM c WHERE approx_count > 0.001 * (SELECT sum(approx_count) FROM c)
 """
 
+LABEL_NOISE_BY_USER = f"""WITH {_scored('tweets', CLEAN)},
+u AS (SELECT {_TRIM_USER} AS "user", count(*) AS n_labelled, count(*) FILTER (WHERE prediction <> label) AS n_disagree
+      FROM scored WHERE label IS NOT NULL GROUP BY 1)
+SELECT (row_number() OVER (ORDER BY n_disagree DESC, "user"))::INTEGER AS rank, "user", n_labelled, n_disagree,
+       n_disagree / n_labelled AS disagree_share
+FROM u QUALIFY rank <= 100
+"""
+
 ALL = {
     "clean_posts": CLEAN_POSTS,
     "tokenize": TOKENIZE,
@@ -637,4 +645,5 @@ ALL = {
     "stream_sentiment_windows": STREAM_SENTIMENT_WINDOWS,
     "model_drift_by_day": MODEL_DRIFT_BY_DAY,
     "heavy_hitter_terms": HEAVY_HITTER_TERMS,
+    "label_noise_by_user": LABEL_NOISE_BY_USER,
 }

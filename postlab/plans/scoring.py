@@ -290,3 +290,27 @@ def model_drift_by_day(spark: SparkSession, base: str) -> DataFrame:
         "day", "n_rows", "agreement", "mean_probability",
         F.when(F.col("_tokens") > 0, F.col("_oov") / F.col("_tokens")).alias("oov_share"),
     )
+
+
+def label_noise_by_user(spark: SparkSession, base: str, k: int = 100) -> DataFrame:
+    """Authors whose labelled posts the saved model contradicts most often.
+
+    Clean corpus rows whose code the latest complete model knows are scored;
+    per normalised author (trimmed, lower-cased): labelled rows, rows whose
+    predicted code differs from the label, and that share.  The ``k`` authors
+    with the most disagreements (ties by author) are ranked; an author who
+    writes a third of all rows is still one partially aggregated group.
+    """
+    from postlab.operators.activity import normalised_user
+
+    rows = scored_corpus(spark, base)
+    per = rows.groupBy(normalised_user().alias("user")).agg(
+        F.count(F.lit(1)).alias("n_labelled"),
+        F.count_if(F.col("prediction") != F.col("label")).alias("n_disagree"),
+    )
+    top = per.orderBy(F.col("n_disagree").desc(), F.col("user").asc()).limit(k)
+    rank = Window.orderBy(F.col("n_disagree").desc(), F.col("user").asc())
+    return top.select(
+        F.row_number().over(rank).cast("int").alias("rank"), "user", "n_labelled", "n_disagree",
+        (F.col("n_disagree") / F.col("n_labelled")).alias("disagree_share"),
+    )
