@@ -33,11 +33,17 @@ def read_current(spark: SparkSession, location: str) -> DataFrame | None:
 
 
 def commit_version(df: DataFrame, location: str) -> int:
-    """Write ``df`` as the next version and point readers at it."""
+    """Write ``df`` as the next version, then append its number to the pointer log.
+
+    The pointer is append-only, so no moment exists at which a reader (or a
+    job restarted after a failure) finds the history without a committed
+    current version; a version folder whose number was never appended is
+    ignored and rewritten by the next merge.
+    """
     spark = df.sparkSession
     v = (current_version(spark, location) or 0) + 1
     df.write.mode("overwrite").parquet(version_path(location, v))
-    spark.createDataFrame([(v,)], "version int").coalesce(1).write.mode("overwrite").json(
+    spark.createDataFrame([(v,)], "version int").coalesce(1).write.mode("append").json(
         f"{location.rstrip('/')}/{POINTER}"
     )
     return v
