@@ -142,7 +142,7 @@ def _counter(model: TextModel, words: str, out: str) -> CountVectorizerModel:
     """
     from pyspark import SparkContext
 
-    key = (id(SparkContext._active_spark_context), hash(model.terms))
+    key = (id(SparkContext._active_spark_context), model.terms)
     stage = _COUNTERS.get(key)
     if stage is None:
         stage = CountVectorizerModel.from_vocabulary(list(model.terms), inputCol=words, outputCol=out)
