@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postlab.llm import mixing, packing, quality, sharding
 from postlab.llm.near_duplicates import near_duplicates as near_duplicate_groups
+from postlab.llm.repeated_passages import remove_repeats
 from postlab.llm.similar_vectors import similar_vectors as link_vectors
 from postlab.sources.tables import read_table
 
@@ -49,3 +50,11 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of embeddings with the same label and a cosine of at least 0.98."""
     return link_vectors(read_table(spark, sf_dir, "embeddings"), 0.98)
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes or more that occur elsewhere."""
+    removed = remove_repeats(read_table(spark, sf_dir, "documents"), 400)
+    return removed.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
