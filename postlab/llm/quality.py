@@ -131,8 +131,7 @@ def quality_rules(documents: DataFrame, trusted: DataFrame, least_ratio: float =
     rows = find_repeats(hash_words(documents.drop(*added)))
     mean = F.try_divide(F.aggregate(ngram_hashes(), F.lit(0.0), lambda total, h: total + F.get(ratios, bucket(h))),
                         F.size("_single") + F.size("_pairs"))
-    counted = rows.select(
-        *[c for c in documents.columns if c not in added],
+    measures = F.struct(
         F.size("_words").cast("long").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
@@ -140,6 +139,8 @@ def quality_rules(documents: DataFrame, trusted: DataFrame, least_ratio: float =
         _covered(F.col("_repeats")).cast("long").alias("n_repeat_words"),
         F.coalesce(mean, F.lit(0.0)).alias("ratio"),
     )
+    # As a generated row, the measures are computed once: filters on them are not merged into their expressions.
+    counted = rows.select(*[c for c in documents.columns if c not in added], F.inline(F.array(measures)))
     failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     return counted.withColumn("base_failed", failed).withColumn(
         "kept", ~F.col("base_failed") & (F.col("ratio") >= least_ratio))

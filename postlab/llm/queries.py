@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlab.llm import mixing, packing, quality, sharding
+from postlab.llm import cotraining, mixing, packing, quality, sharding, toxicity
 from postlab.llm.near_duplicates import near_duplicates as near_duplicate_groups
 from postlab.llm.repeated_passages import remove_repeats
 from postlab.llm.similar_vectors import similar_vectors as link_vectors
@@ -58,3 +58,19 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return removed.select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def score_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labelled ones."""
+    documents, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.fit_toxicity(documents, labels.where(~held_out))
+    return toxicity.score_toxicity(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "flagged")
+
+
+def score_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality of every document by words and page together."""
+    documents = read_table(spark, sf_dir, "documents")
+    model = cotraining.fit_quality(documents, read_table(spark, sf_dir, "labels"))
+    return cotraining.score_quality(documents, model)

@@ -186,11 +186,12 @@ def _remove(texts: DataFrame) -> DataFrame:
                     kept.append(data[at:a])
                     at = b
                 rest = b"".join([*kept, data[at:]])
-                out.append((doc_id, len(data), [{"from": a, "to": b} for a, b in merged], rest))
-            yield pd.DataFrame(out, columns=["doc_id", "n_bytes", "removed", "kept"])
+                out.append((doc_id, len(data), [{"from": a, "to": b} for a, b in merged], rest,
+                            rest.decode("utf-8", "ignore")))
+            yield pd.DataFrame(out, columns=["doc_id", "n_bytes", "removed", "kept", "text"])
 
     return texts.select("doc_id", "text", "spans").mapInPandas(
-        run, "doc_id long, n_bytes long, removed array<struct<from: long, to: long>>, kept binary")
+        run, "doc_id long, n_bytes long, removed array<struct<from: long, to: long>>, kept binary, text string")
 
 
 def text_mark(text: Column) -> Column:
@@ -219,7 +220,8 @@ def remove_repeats(documents: DataFrame, least: int = 400) -> DataFrame:
 
     Strings are compared as UTF-8 across and within documents, on the input,
     never over a document's end.  Returns ``doc_id, n_bytes, removed`` (maximal
-    spans) and ``kept`` (the other bytes), one row per input row.  Null texts
+    spans), ``kept`` (the other bytes) and ``text`` (these without characters that
+    a cut left incomplete), one row per input row.  Null texts
     count as empty; repeated rows remove each other; other columns are ignored;
     an empty table gives an empty result.
     """
