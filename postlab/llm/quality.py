@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 #: Hash buckets of the two multinomials.
 BUCKETS = 1 << 14
 
+#: N-grams per bucket that both multinomials are taken to share, so that rare ones say little.
+PRIOR = 100
+
 #: Mean log ratio per n-gram below which a document is rejected.
-LEAST_RATIO = -0.05
+LEAST_RATIO = -0.1
 
 #: Fewest words, and the largest share of words in repeated windows of three.
 LEAST_WORDS, MOST_REPEATED = 50, 0.5
@@ -97,7 +100,7 @@ def bucket(hash_: Column) -> Column:
 
 
 def log_ratios(documents: DataFrame, trusted: DataFrame) -> Column:
-    """An array constant: per bucket the log of trusted over raw probability, add-one smoothed.
+    """An array constant: per bucket the log of trusted over raw probability, smoothed by ``PRIOR``.
 
     ``trusted`` lists the ``doc_id`` of trusted documents.  Counts cover every
     n-gram of every document; only ``BUCKETS`` numbers reach the driver.
@@ -108,11 +111,11 @@ def log_ratios(documents: DataFrame, trusted: DataFrame) -> Column:
     counts = grams.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.sum("own").alias("own"))
     every = documents.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
     full = every.join(counts, "bucket", "left").select(
-        "bucket", (F.coalesce("n", F.lit(0)) + 1).alias("n"), (F.coalesce("own", F.lit(0)) + 1).alias("own"))
-    one = full.agg(F.sum("n").alias("n"), F.sum("own").alias("own"),
-                   F.array_sort(F.collect_list(F.struct("bucket", F.log(F.col("own") / F.col("n")).alias("r")))).alias("all"))
-    numbers = one.select(F.array_join(F.transform(
-        "all", lambda x: F.round(x["r"] + F.log(F.col("n") / F.col("own")), 5).cast("string")), ",")).first()[0]
+        "bucket", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("own", F.lit(0)).alias("own"))
+    one = full.agg((F.sum("own") / F.sum("n")).alias("share"), F.array_sort(F.collect_list(F.struct("bucket", "n", "own"))).alias("all"))
+    ratio = F.transform("all", lambda x: F.round(F.log(
+        (x["own"] + PRIOR * F.col("share")) / (x["n"] + PRIOR) / F.col("share")), 5).cast("string"))
+    numbers = one.select(F.when(F.col("share") > 0, F.array_join(ratio, ","))).first()[0] or ",".join(["0"] * BUCKETS)
     return F.split(F.lit(numbers), ",").cast("array<double>")
 
 
@@ -123,7 +126,7 @@ def quality_rules(documents: DataFrame, trusted: DataFrame, least_ratio: float =
     ``ratio`` (mean log ratio per n-gram, 0 without words), ``base_failed`` and
     ``kept``; input columns of these names are replaced.  Null and empty texts
     have no words and fail the base checks; repeated rows get equal verdicts;
-    an empty table stays empty.  Without trusted documents every ratio is near 0.
+    an empty table stays empty.  Without trusted documents every ratio is 0.
     """
     ratios = log_ratios(documents.select("doc_id", "text"), trusted)
     text = F.coalesce(F.col("text"), F.lit(""))
