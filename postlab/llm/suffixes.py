@@ -48,7 +48,7 @@ class SymbolQueues:
             for i, part in enumerate(parts):
                 if isinstance(part[0], np.ndarray):
                     at = self.file.tell()
-                    self.file.write(np.stack(part).astype(np.int64).tobytes())
+                    self.file.write(np.stack(part).astype(np.int32).tobytes())
                     parts[i] = (at, len(part[0]))
         self.held = 0
 
@@ -61,9 +61,9 @@ class SymbolQueues:
                 out.append((first, second))
             else:
                 self.file.seek(first)
-                out.append(np.frombuffer(self.file.read(16 * second), dtype=np.int64).reshape(2, second))
+                out.append(np.frombuffer(self.file.read(8 * second), dtype=np.int32).reshape(2, second))
         if not out:
-            return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+            return np.zeros(0, dtype=np.int32), np.zeros(0, dtype=np.int32)
         return np.concatenate([x[0] for x in out]), np.concatenate([x[1] for x in out])
 
 
@@ -90,7 +90,7 @@ class _Inducer:
         self.run_ends = np.append(np.flatnonzero(text[:-1] != text[1:]), len(text) - 1)
         rising = np.append(text[self.run_ends[:-1]] < text[self.run_ends[:-1] + 1], True)
         self.small = np.repeat(rising, np.diff(self.run_ends, prepend=-1))
-        self.lms = np.flatnonzero(self.small[1:] & ~self.small[:-1]) + 1
+        self.lms = (np.flatnonzero(self.small[1:] & ~self.small[:-1]) + 1).astype(np.int32)
 
     def _run(self, position: int) -> int:
         """Equal symbols from a position on: what the last L-type and the first S-type suffix of a symbol share."""
@@ -116,7 +116,7 @@ class _Inducer:
         np.minimum(since, common.min(), out=since)
         if len(index):
             ends = np.append(firsts[1:], len(index))
-            tail = np.append(np.minimum.accumulate(common[::-1])[::-1], OPEN)
+            tail = np.append(np.minimum.accumulate(common[::-1])[::-1], np.int32(OPEN))
             since[symbols[firsts]] = tail[index[ends - 1] + 1]
             for a, b, symbol in zip(firsts.tolist(), ends.tolist(), symbols[firsts].tolist()):
                 queues.push(symbol, before[a:b], least[a:b])
@@ -124,7 +124,7 @@ class _Inducer:
     def order(self, lms: np.ndarray, common: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """All suffixes but the last from the greatest to the least, in parts, with the prefix shared with the one before."""
         waiting, large = SymbolQueues(), SymbolQueues()
-        since = np.full(self.symbols, -1, dtype=np.int64)
+        since = np.full(self.symbols, -1, dtype=np.int32)
         bounds = np.searchsorted(self.text[lms], np.arange(self.symbols + 1))
         for symbol in range(self.symbols):
             last = None
@@ -151,19 +151,32 @@ class _Inducer:
             now, shared = large.take(symbol)
             if len(now):
                 seam = 0 if last is None else min(self._run(last), self._run(now[-1]))
-                now, shared = now[::-1], np.append(seam, shared[:0:-1])
+                now, shared = now[::-1], np.append(np.int32(seam), shared[:0:-1])
                 yield now, shared
                 self._induce(now, shared, True, waiting, since)
 
 
 def _ranked(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Order of the suffixes of a string in memory by their first ``depth`` symbols at least, and common prefixes."""
-    levels, step = [text.astype(np.int64)], 1
-    while step < depth and levels[-1].max() < len(text) - 1:
-        rank = levels[-1]
-        after = np.zeros(len(text), dtype=np.int64)
-        after[:-step] = rank[step:] + 1
-        levels.append(np.unique(rank * (len(text) + 1) + after, return_inverse=True)[1])
+    """Order of the suffixes of a string in memory by their first ``depth`` symbols at least, and common prefixes.
+
+    A rank is the number of smaller suffixes as far as known; only tied ones are ranked again by twice as many symbols.
+    """
+    _, at, n = np.unique(text, return_inverse=True, return_counts=True)
+    first = np.cumsum(n) - n
+    levels, step, tied = [first[at].astype(np.int32)], 1, np.flatnonzero(n[at] > 1)
+    while step < depth and len(tied):
+        rank = levels[-1].copy()
+        after = np.append(rank, np.full(step, -1, dtype=np.int32))[tied + step].astype(np.int64) + 1
+        keys = rank[tied].astype(np.int64) * (len(text) + 1) + after
+        order = np.argsort(keys)
+        tied, keys = tied[order], keys[order]
+        new = np.append(True, keys[1:] != keys[:-1])
+        group = np.append(True, rank[tied[1:]] != rank[tied[:-1]])
+        place = np.arange(len(tied))
+        start = np.maximum.accumulate(np.where(new, place, 0)) - np.maximum.accumulate(np.where(group, place, 0))
+        rank[tied] += start.astype(np.int32)
+        levels.append(rank)
+        tied = tied[~(new & np.append(new[1:], True))]
         step *= 2
     order = np.argsort(levels[-1], kind="stable")
     one, other, common = order[:-1].copy(), order[1:].copy(), np.zeros(len(text), dtype=np.int64)
@@ -195,7 +208,7 @@ def _common_prefixes(text: np.ndarray, lms: np.ndarray, order: np.ndarray, alike
 def sorted_suffixes(text: np.ndarray, symbols: int, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Suffixes of ``text`` from the greatest to the least, each with the prefix shared with the one before it.
 
-    ``text`` holds whole numbers below ``symbols`` and ends with its only 0.
+    ``text`` holds whole numbers below ``symbols``, fewer than 2**31 of them, and ends with its only 0.
     Suffixes that share ``depth`` symbols or more may come in any order, with a
     common prefix of at least ``depth``.
     """
@@ -206,7 +219,7 @@ def sorted_suffixes(text: np.ndarray, symbols: int, depth: int) -> Iterator[tupl
         is_lms[lms] = True
         by_symbol = lms[np.argsort(text[lms], kind="stable")]
         found, shares, least = [], [], OPEN
-        for now, shared in inducer.order(by_symbol, np.full(len(lms), OPEN)):
+        for now, shared in inducer.order(by_symbol, np.full(len(lms), OPEN, dtype=np.int32)):
             at = np.flatnonzero(is_lms[now])
             if not len(at):
                 least = min(least, int(shared.min()))
@@ -224,13 +237,13 @@ def sorted_suffixes(text: np.ndarray, symbols: int, depth: int) -> Iterator[tupl
         if int(reduced.max()) == len(lms) - 1:
             order, alike = np.argsort(reduced), np.zeros(len(lms), dtype=np.int64)
         elif len(lms) <= IN_MEMORY:
-            order, alike = _ranked(reduced, depth)
+            order, alike = _ranked(reduced, depth // 2 + 1)
         else:
             parts = [*sorted_suffixes(reduced, int(reduced.max()) + 1, depth)]
             order = np.append(np.concatenate([x for x, _ in parts]), len(lms) - 1)[::-1]
             alike = np.append(0, np.append(np.concatenate([x for _, x in parts]), 0)[:0:-1])
-        common = _common_prefixes(text, lms, order, alike, depth)
+        common = _common_prefixes(text, lms, order, alike, depth).astype(np.int32)
         lms = lms[order]
     else:
-        common = np.zeros(len(lms), dtype=np.int64)
+        common = np.zeros(len(lms), dtype=np.int32)
     yield from inducer.order(lms, common)
