@@ -47,7 +47,7 @@ def token_count(text: Column | str) -> Column:
 def collapse_space(text: Column | str) -> Column:
     """Each run of whitespace (no-break space included) becomes one space, then trim."""
     collapsed = F.regexp_replace(_col(text), WIDE_SPACE + "+", " ")
-    return F.regexp_replace(collapsed, r"^ | $", "")
+    return F.regexp_replace(collapsed, r"^ | \z", "")
 
 
 def normalised_text(text: Column | str) -> Column:
@@ -62,7 +62,7 @@ def strip_retweet_prefix(text: Column | str) -> Column:
 
 def trim_wide(text: Column | str) -> Column:
     """Remove leading and trailing whitespace, no-break space included."""
-    return F.regexp_replace(_col(text), "^" + WIDE_SPACE + "+|" + WIDE_SPACE + "+$", "")
+    return F.regexp_replace(_col(text), "^" + WIDE_SPACE + "+|" + WIDE_SPACE + "+\\z", "")
 
 
 def is_blank(text: Column | str) -> Column:
@@ -88,7 +88,7 @@ def clean_text(text: Column | str) -> Column:
 
 
 HASHTAG_PATTERN = r"(?<![\p{L}\p{Nd}_])#[\p{L}\p{Nd}_]+"
-MENTION_PATTERN = r"(?<![A-Za-z0-9_])@([A-Za-z0-9_]+)"
+MENTION_PATTERN = r"(?<![\p{L}\p{Nd}_])@([A-Za-z0-9_]+)"
 
 
 def hashtags(text: Column | str) -> Column:

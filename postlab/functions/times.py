@@ -25,8 +25,12 @@ def _c(c: Column | str) -> Column:
 
 
 def _utc_wall(instant: Column) -> Column:
-    """An instant as UTC wall-clock time, whatever the session time zone."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), instant.cast("timestamp_ntz"))
+    """An instant in whole seconds as UTC wall-clock time.
+
+    Counted from 1970, since local times repeat when a session's zone leaves summer time.
+    """
+    since = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.unix_seconds(instant).cast("decimal(18,6)"))
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since
 
 
 def parse_post_time(date: Column | str) -> Column:

@@ -37,11 +37,12 @@ def mark(spark: SparkSession, location: str, state: str) -> None:
 
 
 def write_committed(df: DataFrame, location: str, fmt: str = "parquet", **options) -> None:
-    """Replace the folder's data and commit it: marker off, data, marker on."""
-    spark = df.sparkSession
-    mark(spark, location, "writing")
-    df.write.mode("overwrite").format(fmt).options(**options).save(f"{location.rstrip('/')}/data")
-    mark(spark, location, "complete")
+    """Replace the folder's data, which takes the marker away, and commit it with a new marker.
+
+    The data lie in the folder itself, where any reader finds them; readers skip the marker's name.
+    """
+    df.write.mode("overwrite").format(fmt).options(**options).save(location.rstrip("/"))
+    mark(df.sparkSession, location, "complete")
 
 
 def read_committed(spark: SparkSession, location: str, fmt: str = "parquet", schema=None, **options) -> DataFrame:
@@ -50,7 +51,7 @@ def read_committed(spark: SparkSession, location: str, fmt: str = "parquet", sch
     reader = spark.read.format(fmt).options(**options)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.load(f"{location.rstrip('/')}/data")
+    return reader.load(location.rstrip("/"))
 
 
 def load_if_absent(df: DataFrame, location: str, fmt: str = "parquet", schema=None, **options) -> tuple[DataFrame, bool]:

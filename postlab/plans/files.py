@@ -124,7 +124,8 @@ def stage_split(corpus: DataFrame, location: str, n: int = 10000, seed: str = "h
     Returns the rows read back, tagged with ``part``, and whether the split ran.
     """
     spark = corpus.sparkSession
-    pool_loc, inc_loc = f"{location}/pool", f"{location}/incoming"
+    own = f"{location}/{seed}-{n}"
+    pool_loc, inc_loc = f"{own}/pool", f"{own}/incoming"
     ran = False
     if not (storage.is_committed(spark, pool_loc) and storage.is_committed(spark, inc_loc)):
         tagged = ordering.holdout_split(corpus, n, seed).persist()

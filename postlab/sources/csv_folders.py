@@ -26,7 +26,7 @@ NULL_MARKER = "\u0000null\u0000"
 READ_OPTIONS = dict(
     sep=",", quote='"', escape='"', header="false", multiLine="true", mode="PERMISSIVE",
     nullValue=NULL_MARKER, emptyValue="", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
-    encoding="UTF-8",
+    encoding="UTF-8", lineSep="\n",  # else the first line break of a file, maybe inside a post, counts as its separator
 )
 
 

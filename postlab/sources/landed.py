@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 import zipfile
 
 import pandas as pd
@@ -31,6 +32,8 @@ RECORD_SCHEMA = (
     "n_fields int, raw string, f1 string, f2 string, f3 string, f4 string, f5 string, f6 string"
 )
 BATCH_RECORDS = 20000
+LONGEST_FIELD = 2**31 - 1
+LONE_CR = re.compile(r"\r(?!\n)")
 
 
 def csv_bytes(path: str, content: bytes) -> tuple[str | None, bytes]:
@@ -55,9 +58,20 @@ def decode(data: bytes, encoding: str) -> tuple[str, str]:
 
 
 def split_records(text: str):
-    """Yield (fields, raw record text) for each CSV record of a decoded file."""
+    """Yield (fields, raw record text) for each CSV record of a decoded file.
+
+    A carriage return without a line feed is ordinary text.  The parser would
+    stop at it, so a character that the file lacks stands in for it meanwhile.
+    """
     if not text:
         return
+    csv.field_size_limit(LONGEST_FIELD)
+    if LONE_CR.search(text):
+        used = set(text)
+        stand_in = next(c for c in map(chr, range(0xE000, 0x110000)) if c not in used)
+        for fields, raw in split_records(LONE_CR.sub(stand_in, text)):
+            yield [f.replace(stand_in, "\r") for f in fields], raw.replace(stand_in, "\r")
+        return
     pieces = text.split("\n")
     lines = [p + "\n" for p in pieces[:-1]] + ([pieces[-1]] if pieces[-1] else [])
     reader = csv.reader(iter(lines), strict=False)

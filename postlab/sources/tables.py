@@ -21,31 +21,17 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a table held in fewer partitions than the cluster has task slots.
-
-    A small file with one row group is one input partition, so every narrow
-    step after it would run in a single task.  Large inputs are already split
-    into at least as many partitions as there are slots and are left alone.
-    Filters and column pruning still reach the scan below the repartition.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored under ``base``."""
     return spark.read.parquet(table_path(base, name))
 
 
 def tweets(spark: SparkSession, base: str) -> DataFrame:
-    return spread(read_table(spark, base, "tweets"))
+    return read_table(spark, base, "tweets")
 
 
 def incoming(spark: SparkSession, base: str) -> DataFrame:
-    return spread(read_table(spark, base, "incoming_tweets"))
+    return read_table(spark, base, "incoming_tweets")
 
 
 def models(spark: SparkSession, base: str) -> DataFrame:
@@ -57,5 +43,5 @@ def model_terms(spark: SparkSession, base: str) -> DataFrame:
 
 
 def landed_files(spark: SparkSession, base: str) -> DataFrame:
-    """Landed files, one row per file, spread so that files are parsed in parallel."""
-    return spread(read_table(spark, base, "landed_files"))
+    """Landed files, one row per file."""
+    return read_table(spark, base, "landed_files")
