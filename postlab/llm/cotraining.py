@@ -28,6 +28,8 @@ SAMPLE, POOL = 2500, 8000
 ROUNDS, SHARE = 4, 0.05
 
 _KINDS = [range(65, 91), range(48, 58), b"#*$%&|<>!?=_{}[]", b".,;:", b"\n", b" "]
+#: Columns of the page features: kinds of characters, length, lines, stated length, source and language.
+_PAGE = len(_KINDS) + 3 + SOURCES + LANGUAGES
 _KIND = np.zeros((len(_KINDS), 256), dtype=bool)
 for _row, _bytes in zip(_KIND, _KINDS):
     _row[list(_bytes)] = True
@@ -149,7 +151,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE, p
     got = rows.mapInArrow(run, "words binary, page binary, y int, aside boolean").toPandas().sort_values(
         ["words", "page", "y"], ignore_index=True)
     words = [np.frombuffer(x, dtype=np.int32) for x in got["words"]]
-    page = np.frombuffer(b"".join(got["page"]), dtype=np.float32).reshape(len(got), -1)
+    page = np.frombuffer(b"".join(got["page"]), dtype=np.float32).reshape(-1, _PAGE)
     return co_train(words, page, got["y"].to_numpy(dtype=np.int64), got["aside"].to_numpy(dtype=bool))
 
 

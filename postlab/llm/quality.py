@@ -116,7 +116,7 @@ def log_ratios(documents: DataFrame, trusted: DataFrame, most_trusted: int = MOS
     every = documents.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
     full = every.join(counts, "bucket", "left").select(
         "bucket", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("own", F.lit(0)).alias("own"))
-    one = full.agg((F.sum("own") / F.sum("n")).alias("share"), F.array_sort(F.collect_list(F.struct("bucket", "n", "own"))).alias("all"))
+    one = full.agg(F.try_divide(F.sum("own"), F.sum("n")).alias("share"), F.array_sort(F.collect_list(F.struct("bucket", "n", "own"))).alias("all"))
     ratio = F.transform("all", lambda x: F.round(F.log(
         (x["own"] + PRIOR * F.col("share")) / (x["n"] + PRIOR) / F.col("share")), 5).cast("string"))
     numbers = one.select(F.when(F.col("share") > 0, F.array_join(ratio, ","))).first()[0] or ",".join(["0"] * BUCKETS)
