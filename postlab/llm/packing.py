@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from postlab.llm.staging import stage
 
 #: Words whose ids one worker keeps; beyond this it starts afresh.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 1_000_000
 
 
 class WordEncoder:
