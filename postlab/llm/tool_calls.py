@@ -85,6 +85,8 @@ def format_tool_calls(messages: DataFrame, schemas: Schemas) -> DataFrame:
                               F.col("tool").alias("name"), F.lit("call").alias("role")))
     other = F.to_json(F.struct(F.col("text").alias("content"), F.when(is_result, F.col("call_id")).alias("id"), "role"))
     turn = F.when(is_call | is_result, F.coalesce("call_turn", "turn")).otherwise(F.col("turn"))
-    return rows.join(known, "key", "left").select(
+    # Messages without a key stay out of the join, where they would all meet in one task.
+    joined = rows.where("key is not null").join(known, "key", "left").unionByName(rows.where("key is null"), allowMissingColumns=True)
+    return joined.select(
         "conv_id", turn.alias("turn"), F.when(is_call | is_result, F.coalesce("depth", F.lit(0))).otherwise(-1).alias("depth"),
         "role", "call_id", F.when(is_call, call).otherwise(other).alias("json"), problem.alias("problem"))
