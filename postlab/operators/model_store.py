@@ -1,79 +1,57 @@
-"""Saving text models given as values (vocabulary, idf, weights) as tables.
+"""Saved text models given as values (vocabulary, idf, weights) as stock MLlib pipelines.
 
-A saved model in this project is a header row plus one row per term -- the
-layout of the ``models`` / ``model_terms`` tables.  ``save_text_model``
-writes the whole model to one location and the classifier (coefficients,
-intercept, threshold, label order) to another, replacing both; each write is
-committed only after its data, so a reader sees a whole save or none.
-Fitted MLlib pipelines are saved with their own writer instead (see
-``training.save_pipeline``).
+``to_pipeline`` turns the values into a fitted ``PipelineModel``, so that
+``training.save_pipeline`` writes it and a plain ``PipelineModel.load`` reads
+the same model back.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, StringIndexerModel, Tokenizer
+from pyspark.ml.linalg import DenseMatrix, DenseVector
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlab.operators import storage
-from postlab.operators.model import MAX_VOCABULARY, TextModel
+from postlab.operators.model import TextModel
 
-HEADER_SCHEMA = (
-    "model_id bigint, name string, intercept double, threshold double, label_order array<string>, vocab_size int"
-)
 
+def to_classifier(spark: SparkSession, model: TextModel) -> LogisticRegressionModel:
+    """A fitted classifier with exactly the model's weights, intercept and threshold.
 
-def _header(spark: SparkSession, model: TextModel):
-    return spark.createDataFrame(
-        [(model.model_id, model.name, model.intercept, model.threshold, list(model.label_order), model.vocab_size)],
-        HEADER_SCHEMA,
+    MLlib has no public constructor for one, so it is fitted with equal lower
+    and upper bounds.  The three rows give every feature a mean of 0 and a
+    deviation of 1, which leaves the bounds unscaled.
+    """
+    n = model.vocab_size
+    rows = [(DenseVector([x] * n), y) for x, y in ((-1.0, 0.0), (0.0, 1.0), (1.0, 0.0))]
+    weights = DenseMatrix(1, n, list(model.coefficients))
+    intercept = DenseVector([model.intercept])
+    fixed = LogisticRegression(
+        featuresCol="features", labelCol="label", family="binomial", maxIter=1, threshold=model.threshold,
+        lowerBoundsOnCoefficients=weights, upperBoundsOnCoefficients=weights,
+        lowerBoundsOnIntercepts=intercept, upperBoundsOnIntercepts=intercept,
     )
+    return fixed.fit(spark.createDataFrame(rows, ["features", "label"]).coalesce(1))
 
 
-def _terms(spark: SparkSession, model: TextModel, with_terms: bool):
-    rows = [
-        (i, t, float(d), float(c)) for i, (t, d, c) in enumerate(zip(model.terms, model.idf, model.coefficients))
-    ]
-    df = spark.createDataFrame(rows, "term_index int, term string, idf double, coefficient double")
-    return df if with_terms else df.select("term_index", "coefficient")
-
+def to_pipeline(spark: SparkSession, model: TextModel) -> PipelineModel:
+    """The five fitted stages of a model given as values."""
+    return PipelineModel([
+        Tokenizer(inputCol="text", outputCol="words"),
+        CountVectorizerModel.from_vocabulary(list(model.terms), inputCol="words", outputCol="cv"),
+        ElementwiseProduct(scalingVec=DenseVector(list(model.idf)), inputCol="cv", outputCol="features"),
+        StringIndexerModel.from_labels(list(model.label_order), inputCol="target", outputCol="label"),
+        to_classifier(spark, model),
+    ])
 
-def save_text_model(spark: SparkSession, model: TextModel, pipeline_location: str, classifier_location: str) -> None:
-    """Write the whole model and, separately, its classifier; both replace earlier saves."""
-    for location, with_terms in ((pipeline_location, True), (classifier_location, False)):
-        storage.mark(spark, location, "writing")
-        _header(spark, model).coalesce(1).write.mode("overwrite").parquet(f"{location}/header")
-        _terms(spark, model, with_terms).write.mode("overwrite").parquet(f"{location}/terms")
-        storage.mark(spark, location, "complete")
-
-
-def load_saved_model(spark: SparkSession, pipeline_location: str) -> TextModel:
-    """Read a committed model save back into values."""
-    if not storage.is_committed(spark, pipeline_location):
-        raise FileNotFoundError(f"no complete model save at {pipeline_location}")
-    header = spark.read.parquet(f"{pipeline_location}/header").first()
-    if header["vocab_size"] > MAX_VOCABULARY:
-        raise ValueError("vocabulary too large to load")
-    terms = spark.read.parquet(f"{pipeline_location}/terms").orderBy("term_index").toPandas()
-    return TextModel(
-        terms=tuple(terms["term"]), idf=tuple(float(v) for v in terms["idf"]),
-        coefficients=tuple(float(v) for v in terms["coefficient"]),
-        intercept=float(header["intercept"]), threshold=float(header["threshold"]),
-        label_order=tuple(header["label_order"]), model_id=header["model_id"], name=header["name"],
-    )
 
-
-def load_saved_classifier(spark: SparkSession, classifier_location: str):
-    """(coefficients by term index, intercept, threshold) of a committed classifier save."""
-    if not storage.is_committed(spark, classifier_location):
-        raise FileNotFoundError(f"no complete classifier save at {classifier_location}")
-    header = spark.read.parquet(f"{classifier_location}/header").first()
-    coef = spark.read.parquet(f"{classifier_location}/terms").orderBy("term_index")
-    return coef, float(header["intercept"]), float(header["threshold"])
-
-
-def model_terms_frame(spark: SparkSession, model: TextModel):
+def model_terms_frame(spark: SparkSession, model: TextModel) -> DataFrame:
     """One row per term with the intercept and threshold repeated."""
-    return _terms(spark, model, True).select(
-        "term_index", "term", "idf", "coefficient",
-        F.lit(model.intercept).alias("intercept"), F.lit(model.threshold).alias("threshold"),
+    rows = [
+        (i, t, float(d), float(c)) for i, (t, d, c) in enumerate(zip(model.terms, model.idf, model.coefficients))
+    ]
+    return spark.createDataFrame(rows, "term_index int, term string, idf double, coefficient double").select(
+        "*", F.lit(model.intercept).alias("intercept"), F.lit(model.threshold).alias("threshold")
     )

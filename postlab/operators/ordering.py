@@ -70,14 +70,29 @@ def row_index(df: DataFrame) -> DataFrame:
     return with_position(df, order, "row_index")
 
 
+#: Equal ranges of the hash that a holdout counts to find its edge.
+HOLDOUT_RANGES = 1 << 16
+
+
 def holdout_split(df: DataFrame, n: int, seed: str = "holdout") -> DataFrame:
-    """Tag the first min(n, N) rows of a seeded shuffle 'incoming', the rest 'pool'."""
-    keyed = df.withColumn("_u", unit_hash(seed, "ids"))
-    order = [F.col("_u").asc()] + post_order()
-    positioned = with_position(keyed, order, "_pos")
-    return positioned.withColumn(
-        "part", F.when(F.col("_pos") < F.lit(n), F.lit("incoming")).otherwise(F.lit("pool"))
-    ).drop("_u", "_pos")
+    """Tag the first min(n, N) rows of a seeded shuffle 'incoming', the rest 'pool'.
+
+    Row counts per hash range tell which range holds the n-th row.  Only that
+    range is put in order; all other rows are tagged where they lie.
+    """
+    keyed = df.withColumn("_u", unit_hash(seed, "ids")).withColumn("_range", F.floor(F.col("_u") * HOLDOUT_RANGES))
+    so_far = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sizes = keyed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    edge = sizes.withColumn("_upto", F.sum("_n").over(so_far)).where(F.col("_upto") > n).orderBy("_range").first()
+    if edge is None:
+        return df.withColumn("part", F.lit("incoming"))
+    left = n - (edge["_upto"] - edge["_n"])
+    whole = keyed.where(F.col("_range") != edge["_range"]).withColumn(
+        "part", F.when(F.col("_range") < edge["_range"], F.lit("incoming")).otherwise(F.lit("pool"))
+    )
+    ordered = with_position(keyed.where(F.col("_range") == edge["_range"]), post_order(F.col("_u").asc()), "_pos")
+    cut = ordered.withColumn("part", F.when(F.col("_pos") < left, F.lit("incoming")).otherwise(F.lit("pool")))
+    return whole.unionByName(cut.drop("_pos")).drop("_u", "_range")
 
 
 def split_column(key: Column | str, weights: list[float], names: list[str], seed: str) -> Column:

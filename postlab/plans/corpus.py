@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from postlab.functions.text import clean_text as clean_text_col
 from postlab.functions.text import nonempty_tokens, tokens
 from postlab.functions import times
-from postlab.operators import activity, clean, features, ordering, quality
+from postlab.operators import activity, clean, features, ordering, quality, storage
+from postlab.session import job_location
 from postlab.sources import tables
 
 CLEAN_FILTER = "target IS NOT NULL AND ids IS NOT NULL AND user IS NOT NULL AND text IS NOT NULL"
@@ -132,8 +133,13 @@ def profile_columns(spark: SparkSession, base: str) -> DataFrame:
     return quality.profile_columns(tables.tweets(spark, base))
 
 
-def quarantine_invalid_rows(spark: SparkSession, base: str) -> DataFrame:
-    return clean.with_rejection_reason(tables.tweets(spark, base))
+def quarantine_invalid_rows(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
+    """Write valid rows to ``valid`` and rejected rows with their reason to ``quarantine``; read both back."""
+    location = location or job_location(spark, "checked_corpus", base)
+    valid, rejected = clean.split_valid(tables.tweets(spark, base))
+    storage.publish({"valid": valid, "quarantine": rejected}, location)
+    good = storage.read_committed(spark, f"{location}/valid").withColumn("reason", F.lit(None).cast("string"))
+    return good.unionByName(storage.read_committed(spark, f"{location}/quarantine"))
 
 
 def duplicate_rows_report(spark: SparkSession, base: str) -> DataFrame:

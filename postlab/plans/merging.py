@@ -36,25 +36,22 @@ def latest_labelled_updates(incoming: DataFrame) -> DataFrame:
     return best.select(*[F.col("b.row").getField(c).alias(c) for c in POST_COLUMNS])
 
 
+def changed_rows(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """Updates with a new id ('inserted') or another target, user or text than the stored row ('updated')."""
+    j = updates.alias("u").join(stored.alias("s"), F.col("s.ids") == F.col("u.ids"), "left")
+    new = F.col("s.ids").isNull()
+    return j.where(new | versioned.null_safe_differs(["target", "user", "text"], "s", "u")).select(
+        *[F.col(f"u.{c}").alias(c) for c in POST_COLUMNS], F.when(new, F.lit("inserted")).otherwise(F.lit("updated")).alias("source")
+    )
+
+
 def apply_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge update rows into a stored table with a ``source`` column.
+    """The stored table, which has a ``source`` column, after its changed rows.
 
-    An update replaces the stored row of its id when target, user or text
-    differ ('updated'); a new id is 'inserted'; other rows keep their row and
-    source.  Applying the same updates again changes nothing.
+    Applying the same updates again changes nothing.
     """
-    s = stored.alias("s")
-    u = updates.alias("u")
-    j = s.join(u, F.col("s.ids") == F.col("u.ids"), "full_outer")
-    differs = versioned.null_safe_differs(["target", "user", "text"], "s", "u")
-    take_update = F.col("u.ids").isNotNull() & (F.col("s.ids").isNull() | differs)
-    cols = [F.when(take_update, F.col(f"u.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in POST_COLUMNS]
-    source = (
-        F.when(F.col("s.ids").isNull(), F.lit("inserted"))
-        .when(take_update, F.lit("updated"))
-        .otherwise(F.col("s.source"))
-    )
-    return j.select(*cols, source.alias("source"))
+    changes = changed_rows(stored, updates)
+    return stored.join(changes.select("ids"), "ids", "left_anti").select(*POST_COLUMNS, "source").unionByName(changes)
 
 
 def upsert_rows(corpus: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -65,38 +62,36 @@ def upsert_rows(corpus: DataFrame, incoming: DataFrame) -> DataFrame:
 def upsert_corpus(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
     """Merge newly labelled incoming posts into the stored corpus table by post id.
 
-    The stored table is created from the corpus on first use; each merge
-    writes and commits the next version.
+    The stored table is created from the corpus on first use; each merge adds
+    only the rows that it changes.
     """
     location = location or job_location(spark, "corpus_table", base)
     stored = versioned.read_current(spark, location)
     if stored is None:
         versioned.commit_version(corpus_base(tables.tweets(spark, base)).withColumn("source", F.lit("corpus")), location)
         stored = versioned.read_current(spark, location)
-    merged = apply_updates(stored, latest_labelled_updates(tables.incoming(spark, base)))
-    versioned.commit_version(merged, location)
+    versioned.commit_changes(changed_rows(stored, latest_labelled_updates(tables.incoming(spark, base))), location)
     return versioned.read_current(spark, location)
 
 
 PREDICTION_COLUMNS = ["ids", "user", "text", "arrived_at", "probability", "predicted_target"]
 
 
-def merge_latest(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Keep, per ids, the row with the latest arrived_at (ties: larger text)."""
-    rows = batch if stored is None else stored.unionByName(batch)
-    best = rows.groupBy("ids").agg(
-        F.max(F.struct("arrived_at", "text", F.struct(*PREDICTION_COLUMNS).alias("row"))).alias("b")
-    )
-    return best.select(*[F.col("b.row").getField(c).alias(c) for c in PREDICTION_COLUMNS])
+def latest_deliveries(batch: DataFrame) -> DataFrame:
+    """Per ids, the row with the latest arrived_at (ties: larger text, then larger user)."""
+    best = batch.groupBy("ids").agg(F.max(F.struct("arrived_at", "text", "user")).alias("b"))
+    return best.select("ids", "b.user", "b.text", "b.arrived_at")
 
 
 def merge_prediction_batch(spark: SparkSession, location: str, batch: DataFrame, model: M.TextModel) -> int:
-    """Score the latest row per id of one batch and merge it into the predictions table."""
-    latest = merge_latest(None, batch.select("ids", "user", "text", "arrived_at",
-                                             F.lit(None).cast("double").alias("probability"),
-                                             F.lit(None).cast("int").alias("predicted_target")))
-    scored = M.score(latest.drop("probability", "predicted_target"), model).select(*PREDICTION_COLUMNS)
-    return versioned.commit_version(merge_latest(versioned.read_current(spark, location), scored), location)
+    """Score the batch's rows that are later than the stored ones and add them to the predictions table."""
+    latest = latest_deliveries(batch)
+    stored = versioned.read_current(spark, location)
+    if stored is not None:
+        order = F.struct("arrived_at", "text", "user")
+        held = stored.select("ids", order.alias("_held"))
+        latest = latest.join(held, "ids", "left").where(F.col("_held").isNull() | (order > F.col("_held"))).drop("_held")
+    return versioned.commit_changes(M.score(latest, model).select(*PREDICTION_COLUMNS), location)
 
 
 def merge_predictions(spark: SparkSession, base: str, location: str | None = None,

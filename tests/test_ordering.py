@@ -37,6 +37,14 @@ def test_holdout_takes_exactly_n_rows(spark):
     assert small.where(F.col("part") == "incoming").count() == 10
 
 
+def test_holdout_is_the_head_of_the_shuffle(spark):
+    df = _posts(spark)
+    for n in (0, 20, 57, 100):
+        head = ordering.shuffle_rows(df, "holdout").where(F.col("position") < n).select(df.columns)
+        held = ordering.holdout_split(df, n).where(F.col("part") == "incoming").select(df.columns)
+        assert sorted(map(tuple, held.collect()), key=repr) == sorted(map(tuple, head.collect()), key=repr)
+
+
 def test_weighted_split_is_disjoint_complete_and_stable(spark, small_dir):
     df = tables.tweets(spark, small_dir).where("ids IS NOT NULL")
     a = ordering.weighted_split(df)

@@ -88,3 +88,35 @@ def test_merge_predictions_in_one_step_or_batches(spark, small_dir, scratch_dir)
     one = versioned.read_current(spark, f"{scratch_dir}/one")
     two = versioned.read_current(spark, f"{scratch_dir}/two")
     assert sorted(map(tuple, one.collect()), key=repr) == sorted(map(tuple, two.collect()), key=repr)
+
+
+def test_merges_store_only_changes(spark, small_dir, scratch_dir):
+    def table():
+        return sorted(map(tuple, versioned.read_current(spark, scratch_dir).collect()), key=repr)
+
+    want = merging.upsert_rows(tables.tweets(spark, small_dir), tables.incoming(spark, small_dir))
+    merging.upsert_corpus(spark, small_dir, scratch_dir)
+    version = versioned.current_version(spark, scratch_dir)
+    assert table() == sorted(map(tuple, want.collect()), key=repr)
+    assert spark.read.parquet(versioned.version_path(scratch_dir, version)).where("source = 'corpus'").isEmpty()
+    merging.upsert_corpus(spark, small_dir, scratch_dir)
+    assert versioned.current_version(spark, scratch_dir) == version
+
+
+def test_many_changes_are_folded_into_a_whole_table(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_CHANGES", 2)
+    for i in range(5):
+        rows = spark.createDataFrame([(1, i), (10 + i, i)], "ids int, n int")
+        versioned.commit_changes(rows, scratch_dir)
+    got = {r["ids"]: r["n"] for r in versioned.read_current(spark, scratch_dir).collect()}
+    assert got == {1: 4, 10: 0, 11: 1, 12: 2, 13: 3, 14: 4}
+
+
+def test_valid_and_rejected_rows_get_their_own_tables(spark, odd_dir, scratch_dir):
+    from postlab.plans import corpus
+
+    out = corpus.quarantine_invalid_rows(spark, odd_dir, scratch_dir)
+    assert sorted(map(tuple, out.drop("reason").collect()), key=repr) == sorted(
+        map(tuple, tables.tweets(spark, odd_dir).collect()), key=repr)
+    assert "reason" not in spark.read.parquet(f"{scratch_dir}/valid").columns
+    assert spark.read.parquet(f"{scratch_dir}/quarantine").where("reason IS NULL").isEmpty()

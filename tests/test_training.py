@@ -3,7 +3,8 @@
 import math
 
 import pytest
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
@@ -69,13 +70,36 @@ def test_incomplete_save_is_refitted(spark, small_dir, scratch_dir):
 
 def test_saved_model_values_round_trip(spark, small_dir, scratch_dir):
     m = M.load_text_model(tables.models(spark, small_dir), tables.model_terms(spark, small_dir))
+    pipeline = model_store.to_pipeline(spark, m)
     for _ in range(2):
-        model_store.save_text_model(spark, m, f"{scratch_dir}/p", f"{scratch_dir}/c")
-    back = model_store.load_saved_model(spark, f"{scratch_dir}/p")
+        training.save_pipeline(pipeline, scratch_dir)
+    loaded = PipelineModel.load(f"{scratch_dir}/pipeline")
+    back = training.to_text_model(loaded)
     assert back.terms == m.terms and back.idf == m.idf and back.coefficients == m.coefficients
     assert (back.intercept, back.threshold, back.label_order) == (m.intercept, m.threshold, m.label_order)
-    coef, intercept, _ = model_store.load_saved_classifier(spark, f"{scratch_dir}/c")
-    assert [r["coefficient"] for r in coef.collect()] == list(m.coefficients) and intercept == m.intercept
+    classifier = LogisticRegressionModel.load(f"{scratch_dir}/classifier")
+    assert tuple(classifier.coefficients) == m.coefficients and classifier.intercept == m.intercept
+    rows = tables.tweets(spark, small_dir).where("text IS NOT NULL AND target IS NOT NULL").select("ids", "target", "text")
+    a = {(r["ids"], round(r["margin"], 6)) for r in training.margins(loaded, rows).select("ids", "margin").collect()}
+    assert a == {(r["ids"], round(r["margin"], 6)) for r in M.score(rows, m).select("ids", "margin").collect()}
+
+
+def test_fitted_model_reaches_its_bars_and_stays_for_reuse(spark, mid_dir, scratch_dir):
+    from postlab.plans import training as jobs
+
+    scored = jobs.fit_text_model(spark, mid_dir, scratch_dir)
+    shares = scored.agg(
+        F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("right"), F.avg("label").alias("minority")
+    ).first()
+    assert shares["right"] >= 1 - shares["minority"] + 0.05
+    result = jobs.train_evaluate(spark, mid_dir, scratch_dir).first()
+    assert result["roc_auc"] >= 0.75
+
+
+def test_vocabulary_edge_splits_ties_by_term(spark):
+    terms = features.fit_vocabulary(_docs(spark), vocab_size=5).orderBy("term_index").collect()
+    assert [r["term"] for r in terms] == ["good", "day", "bad", "film", "end"]
+    assert features.fit_vocabulary(_docs(spark).limit(0)).count() == 0
 
 
 def test_latest_complete_model_is_chosen(spark, small_dir):
