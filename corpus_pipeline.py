@@ -22,16 +22,21 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    kept = near_duplicates.near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id").dropDuplicates(["doc_id"])
+    """Keep one document of each group of near duplicates.
+
+    Documents are told apart by identifier and text, so different texts under
+    one ``doc_id``, or under none, are judged each by itself.
+    """
+    named = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates.near_duplicates(named.select(F.col("_row").alias("doc_id"), "text"))
+    kept = groups.where("kept").select(F.col("doc_id").alias("_row")).distinct()
+    return named.join(kept, "_row").dropDuplicates(["_row", "doc_id"]).select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages of 400 bytes or more that occur elsewhere."""
-    cut = repeated_passages.remove_repeats(docs, 400).select(F.col("doc_id").alias("_id"), F.col("text").alias("_text"))
-    rest = docs.drop("text", "n_chars").join(cut, F.col("doc_id").eqNullSafe(F.col("_id")))
-    return rest.withColumn("text", F.col("_text")).withColumn("n_chars", F.length("_text").cast("long")).select(*docs.columns)
+    cut = repeated_passages.remove_repeats(docs, 400)
+    return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

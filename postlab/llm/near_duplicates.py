@@ -143,14 +143,16 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     Returns ``doc_id, n_shingles, component_id, kept``, one row per document;
     ``component_id`` is the smallest ``doc_id`` reachable by links and ``kept``
     marks that document.  A null or empty text has no shingles and links with
-    nothing.  Rows that repeat a ``doc_id`` repeat its result.  Other columns are
-    ignored, and an empty table gives an empty result.
+    nothing.  Rows that repeat a ``doc_id`` repeat its result.  A row without a
+    ``doc_id`` belongs to the group of documents with its very set, and is kept in
+    a group of its own otherwise.  Other columns are ignored, and an empty table
+    gives an empty result.
     """
     rows = stage(signatures(documents), "signatures")
     classes = rows.where("digest is not null").groupBy("digest").agg(
-        F.min(F.struct("doc_id", "signature", "bands")).alias("one"))
+        F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "signature", "bands")).alias("one"))
     unique = stage(classes.select("digest", "one.doc_id", "one.signature", "one.bands"), "sets")
-    keys = unique.select(F.col("doc_id").alias("id"), F.explode("bands").alias("group"))
+    keys = unique.where("doc_id is not null").select(F.col("doc_id").alias("id"), F.explode("bands").alias("group"))
     shared = keys.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("group")
     members = keys.join(shared, "group").join(
         unique.select(F.col("doc_id").alias("id"), F.col("signature").alias("payload")), "id")
@@ -162,4 +164,4 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
         "digest", F.coalesce("component", "doc_id").alias("component"))
     component = F.coalesce("component", "doc_id")
     return rows.join(final, "digest", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
+        "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))

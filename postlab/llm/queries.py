@@ -54,7 +54,7 @@ def similar_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes or more that occur elsewhere."""
-    removed = remove_repeats(read_table(spark, sf_dir, "documents"), 400)
+    removed = remove_repeats(read_table(spark, sf_dir, "documents").select("doc_id", "text"), 400)
     return removed.select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

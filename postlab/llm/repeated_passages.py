@@ -16,6 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from postlab.llm.components import whole_groups
 from postlab.llm.hashing import mix
@@ -171,27 +172,40 @@ def _sort_shards(cut: DataFrame, least: int) -> DataFrame:
     return sorted_.mapInPandas(run, "key long, print long, spans array<struct<from: long, to: long>>")
 
 
+def _merged(spans: list[dict] | None) -> list[tuple[int, int]]:
+    """Maximal runs of bytes under overlapping or touching spans."""
+    merged: list[tuple[int, int]] = []
+    for a, b in sorted((x["from"], x["to"]) for x in spans or ()):
+        if merged and a <= merged[-1][1]:
+            merged[-1] = merged[-1][0], max(merged[-1][1], b)
+        else:
+            merged.append((a, b))
+    return merged
+
+
 def _remove(texts: DataFrame) -> DataFrame:
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            out = []
-            for doc_id, text, spans in zip(frame["doc_id"], frame["text"], frame["spans"]):
-                data, kept, at, merged = (text or "").encode(), [], 0, []
-                for a, b in sorted((x["from"], x["to"]) for x in (spans if spans is not None else ())):
-                    if merged and a <= merged[-1][1]:
-                        merged[-1][1] = max(merged[-1][1], b)
-                    else:
-                        merged.append([a, b])
-                for a, b in merged:
-                    kept.append(data[at:a])
+    """Cut ``spans`` out of ``text``, the last two columns; the others pass through."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            *others, texts_, spans = batch.columns
+            n_bytes, removed, kept = [], [], []
+            for text, found in zip(texts_, spans):
+                data, at, parts, runs = (text.as_py() or "").encode(), 0, [], _merged(found.as_py())
+                for a, b in runs:
+                    parts.append(data[at:a])
                     at = b
-                rest = b"".join([*kept, data[at:]])
-                out.append((doc_id, len(data), [{"from": a, "to": b} for a, b in merged], rest,
-                            rest.decode("utf-8", "ignore")))
-            yield pd.DataFrame(out, columns=["doc_id", "n_bytes", "removed", "kept", "text"])
+                n_bytes.append(len(data))
+                removed.append([{"from": a, "to": b} for a, b in runs])
+                kept.append(b"".join([*parts, data[at:]]))
+            yield pa.RecordBatch.from_arrays(
+                [*others, pa.array(n_bytes, pa.int64()),
+                 pa.array(removed, pa.list_(pa.struct([("from", pa.int64()), ("to", pa.int64())]))),
+                 pa.array(kept, pa.binary()), pa.array([x.decode("utf-8", "ignore") for x in kept], pa.string())],
+                names=[*batch.schema.names[:-2], "n_bytes", "removed", "kept", "text"])
 
-    return texts.select("doc_id", "text", "spans").mapInPandas(
-        run, "doc_id long, n_bytes long, removed array<struct<from: long, to: long>>, kept binary, text string")
+    schema = StructType(texts.schema.fields[:-2]).add("n_bytes", "long").add(
+        "removed", texts.schema["spans"].dataType).add("kept", "binary").add("text", "string")
+    return texts.mapInArrow(run, schema)
 
 
 def text_mark(text: Column) -> Column:
@@ -219,12 +233,13 @@ def remove_repeats(documents: DataFrame, least: int = 400) -> DataFrame:
     """Remove from each text (``doc_id``, ``text``) all bytes covered by a repeated string of ``least`` bytes.
 
     Strings are compared as UTF-8 across and within documents, on the input,
-    never over a document's end.  Returns ``doc_id, n_bytes, removed`` (maximal
-    spans), ``kept`` (the other bytes) and ``text`` (these without characters that
-    a cut left incomplete), one row per input row.  Null texts
-    count as empty; repeated rows remove each other; other columns are ignored;
-    an empty table gives an empty result.
+    never over a document's end.  Returns the columns of ``documents``, one row per
+    input row, with ``text`` cut (characters that a cut left incomplete go too),
+    and adds ``n_bytes``, ``removed`` (maximal spans) and ``kept`` (the other
+    bytes); input columns of these names are replaced.  Null texts count as empty;
+    repeated rows remove each other; an empty table gives an empty result.
     """
-    marked = documents.select("doc_id", "text", F.coalesce("doc_id", F.lit(-1)).alias("_id"), text_mark(F.col("text")).alias("_mark"))
+    others = [c for c in documents.columns if c not in ("text", "n_bytes", "removed", "kept")]
+    marked = documents.select(*others, "text", F.coalesce("doc_id", F.lit(-1)).alias("_id"), text_mark(F.col("text")).alias("_mark"))
     spans = repeated_spans(documents, least).select(F.col("doc_id").alias("_id"), F.col("mark").alias("_mark"), "spans")
-    return _remove(marked.join(spans, ["_id", "_mark"], "left"))
+    return _remove(marked.join(spans, ["_id", "_mark"], "left").select(*others, "text", "spans"))
