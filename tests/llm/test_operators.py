@@ -194,6 +194,19 @@ def test_classifiers_learn_made_up_signals_and_take_odd_rows(spark, documents, l
     assert len(cotraining.score_quality(documents, cotraining.fit_quality(documents, labels)).collect()) == documents.count()
 
 
+@pytest.fixture(scope="module")
+def one_in_ten(spark):
+    """Equal texts, so that only the shares of the labels can tell how likely each class is."""
+    made = spark.range(2000).selectExpr("id as doc_id", "'same words here' as text", "'en' as lang", "'a' as source", "15L as n_chars")
+    return made, made.selectExpr("doc_id", "int(doc_id % 10 = 0) as toxic", "int(doc_id % 10 > 0) as quality")
+
+
+def test_toxicity_scores_follow_all_labels_when_the_sample_is_full(one_in_ten):
+    made, marks = one_in_ten
+    row = toxicity.score_toxicity(made, toxicity.fit_toxicity(made, marks, sample=150)).first()
+    assert 0.05 < row["score"] < 0.2
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     rows = [(1, 0, "user", "hi", None, None, None, None), (1, 1, "result", "r", "b", None, None, None),
             (1, 1, "call", None, "b", "find", '{"n": 2, "a": "x"}', ["a"]), (1, 1, "call", None, "a", "find", '{"a": "y"}', []),
