@@ -56,14 +56,14 @@ def views(texts: pa.Array, lang: pa.Array, source: pa.Array, n_chars: pa.Array)
     return words, np.concatenate([page, stated, _category(source, SOURCES), _category(lang, LANGUAGES)], axis=1).astype(np.float32)
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray:
-    """Weights and a constant by Newton's method."""
+def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, each: np.ndarray | float = 1.0) -> np.ndarray:
+    """Weights and a constant by Newton's method; ``each`` says how much a row counts."""
     x = np.append(x, np.ones((len(x), 1)), axis=1).astype(np.float64)
     w = np.zeros(x.shape[1])
     for _ in range(25):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        curve = (x * (p * (1 - p) + 1e-6)[:, None]).T @ x + ridge * np.eye(len(w))
-        w -= np.linalg.solve(curve, x.T @ (p - y) + ridge * w)
+        curve = (x * (each * (p * (1 - p) + 1e-6))[:, None]).T @ x + ridge * np.eye(len(w))
+        w -= np.linalg.solve(curve, x.T @ (each * (p - y)) + ridge * w)
     return w
 
 
@@ -92,13 +92,18 @@ def _ratios(words: list[np.ndarray], y: np.ndarray) -> np.ndarray:
     return np.log(counts[1] / counts[0]).astype(np.float32)
 
 
-def co_train(words: list[np.ndarray], page: np.ndarray, y: np.ndarray, aside: np.ndarray) -> CoTrained:
-    """Train both views; ``y`` is 1, 0 or -1 for unlabelled, ``aside`` marks labelled ones kept for calibration."""
+def co_train(words: list[np.ndarray], page: np.ndarray, y: np.ndarray, aside: np.ndarray, stands_for: np.ndarray) -> CoTrained:
+    """Train both views; ``y`` is 1, 0 or -1 for unlabelled, ``aside`` marks labelled ones kept for calibration.
+
+    A document of class 0 or 1 counts as ``stands_for`` documents of its class in
+    the share of good ones and in the calibration, so that both fit all labels, not the sample.
+    """
     text_y, page_y = np.where(aside, -1, y), np.where(aside, -1, y)
     model = CoTrained(np.zeros(WORDS, dtype=np.float32), np.zeros(page.shape[1] + 1), np.array([1.0, 1.0, 0.0]))
     if len(set(text_y.tolist()) - {-1}) < 2:
         return model
     pool = np.flatnonzero(y == -1)
+    good = np.average(y[y >= 0], weights=stands_for[y[y >= 0]])
     for round_ in range(ROUNDS + 1):
         known = np.flatnonzero(text_y >= 0)
         model.ratios = _ratios([words[i] for i in known], text_y[known])
@@ -107,7 +112,6 @@ def co_train(words: list[np.ndarray], page: np.ndarray, y: np.ndarray, aside: np
         if round_ == ROUNDS or not len(pool):
             break
         margins = model.margins([words[i] for i in pool], page[pool])
-        good = np.mean(y[y >= 0])
         for own, other in ((0, page_y), (1, text_y)):
             free = np.flatnonzero(other[pool] == -1)
             ranked = free[np.argsort(margins[free, own], kind="stable")]
@@ -117,7 +121,8 @@ def co_train(words: list[np.ndarray], page: np.ndarray, y: np.ndarray, aside: np
             other[pool[ranked[len(ranked) - high:]]] = 1
     held = np.flatnonzero(aside & (y >= 0))
     if len(set(y[held].tolist())) == 2:
-        model.joint = _logistic(model.margins([words[i] for i in held], page[held]), y[held], ridge=1e-2)
+        each = stands_for[y[held]]
+        model.joint = _logistic(model.margins([words[i] for i in held], page[held]), y[held], ridge=1e-2, each=each / each.mean())
     return model
 
 
@@ -130,7 +135,10 @@ def _described(documents: DataFrame) -> DataFrame:
 
 
 def fit_quality(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE, pool: int = POOL) -> CoTrained:
-    """Fit on at most ``sample`` labelled documents per class (``labels``: ``doc_id, quality``) and ``pool`` others."""
+    """Fit on at most ``sample`` labelled documents per class (``labels``: ``doc_id, quality``) and ``pool`` others.
+
+    The share of good documents is that of all ``labels``.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, page = views(*batch.columns[:4])
@@ -140,6 +148,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE, p
 
     place = F.xxhash64(F.lit("quality"), "doc_id")
     known = labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("int").alias("y")).distinct()
+    counts = known.agg(F.count_if(F.col("y") == 0), F.count_if(F.col("y") == 1)).first()
     others = documents.select("doc_id").join(labels.select("doc_id"), "doc_id", "left_anti").select(
         "doc_id", F.lit(-1).alias("y"))
     picked = None
@@ -152,7 +161,8 @@ def fit_quality(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE, p
         ["words", "page", "y"], ignore_index=True)
     words = [np.frombuffer(x, dtype=np.int32) for x in got["words"]]
     page = np.frombuffer(b"".join(got["page"]), dtype=np.float32).reshape(-1, _PAGE)
-    return co_train(words, page, got["y"].to_numpy(dtype=np.int64), got["aside"].to_numpy(dtype=bool))
+    return co_train(words, page, got["y"].to_numpy(dtype=np.int64), got["aside"].to_numpy(dtype=bool),
+                    np.maximum(1, np.array(counts) / sample))
 
 
 def score_quality(documents: DataFrame, model: CoTrained) -> DataFrame:

@@ -207,6 +207,12 @@ def test_toxicity_scores_follow_all_labels_when_the_sample_is_full(one_in_ten):
     assert 0.05 < row["score"] < 0.2
 
 
+def test_quality_scores_follow_all_labels_when_the_sample_is_full(one_in_ten):
+    made, marks = one_in_ten
+    row = cotraining.score_quality(made, cotraining.fit_quality(made, marks, sample=150)).first()
+    assert 0.8 < row["score"] < 0.95 and row["kept"]
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     rows = [(1, 0, "user", "hi", None, None, None, None), (1, 1, "result", "r", "b", None, None, None),
             (1, 1, "call", None, "b", "find", '{"n": 2, "a": "x"}', ["a"]), (1, 1, "call", None, "a", "find", '{"a": "y"}', []),
