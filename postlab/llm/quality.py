@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 #: Hash buckets of the two multinomials.
 BUCKETS = 1 << 14
 
-#: Trusted documents that are counted at most; so many identifiers can be sent to every task.
-MOST_TRUSTED = 20_000
-
 #: N-grams per bucket that both multinomials are taken to share, so that rare ones say little.
 PRIOR = 100
 
@@ -102,19 +99,21 @@ def bucket(hash_: Column) -> Column:
     return hash_.bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
 
 
-def log_ratios(documents: DataFrame, trusted: DataFrame, most_trusted: int = MOST_TRUSTED) -> Column:
+def _bucket_counts(documents: DataFrame, name: str) -> DataFrame:
+    grams = hash_words(documents).select(F.explode(ngram_hashes()).alias("hash")).select(bucket(F.col("hash")).alias("bucket"))
+    return grams.groupBy("bucket").agg(F.count(F.lit(1)).alias(name))
+
+
+def log_ratios(documents: DataFrame, trusted: DataFrame) -> Column:
     """An array constant: per bucket the log of trusted over raw probability, smoothed by ``PRIOR``.
 
-    ``trusted`` lists the ``doc_id`` of trusted documents, of which ``most_trusted``
-    are taken in hash order.  Raw counts cover every n-gram of every document; only ``BUCKETS`` numbers reach the driver.
+    ``trusted`` lists the ``doc_id`` of trusted documents.  Both counts cover every
+    n-gram of their documents; only ``BUCKETS`` numbers reach the driver.
     """
-    marks = (trusted.select(F.col("doc_id").alias("_trusted")).where("_trusted is not null").distinct()
-             .orderBy(F.xxhash64(F.lit("trusted"), "_trusted"), "_trusted").limit(most_trusted))
-    grams = hash_words(documents.join(F.broadcast(marks), documents["doc_id"] == marks["_trusted"], "left")).select(
-        F.col("_trusted").isNotNull().cast("long").alias("own"), F.explode(ngram_hashes()).alias("hash")).select("own", bucket(F.col("hash")).alias("bucket"))
-    counts = grams.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.sum("own").alias("own"))
+    # The hash join moves the texts once and does not sort them, which would write them to disk again.
+    own = documents.join(trusted.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi")
     every = documents.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
-    full = every.join(counts, "bucket", "left").select(
+    full = every.join(_bucket_counts(documents, "n"), "bucket", "left").join(_bucket_counts(own, "own"), "bucket", "left").select(
         "bucket", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("own", F.lit(0)).alias("own"))
     one = full.agg(F.try_divide(F.sum("own"), F.sum("n")).alias("share"), F.array_sort(F.collect_list(F.struct("bucket", "n", "own"))).alias("all"))
     ratio = F.transform("all", lambda x: F.round(F.log(

@@ -77,6 +77,11 @@ def test_quality_counts_match_a_plain_count(documents, labels):
         assert not (row["kept"] and row["base_failed"])
 
 
+def test_every_trusted_document_is_counted(spark):
+    made = spark.range(30_000).selectExpr("id as doc_id", "concat('w', id % 500) as text")
+    assert set(spark.range(1).select(quality.log_ratios(made, made)).first()[0]) == {0.0}
+
+
 def plain_components(links, nodes):
     parent = {i: i for i in nodes}
     for _ in nodes:
