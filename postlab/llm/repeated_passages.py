@@ -4,7 +4,9 @@ Every window of ``least`` bytes belongs to the smallest hash of the short
 strings inside it, so equal windows always meet under one key.  Neighbouring
 windows with one key form a segment.  Only segments whose key occurs more than
 once are cut out, one copy of each; shards of them are sorted by suffix, and
-windows that share all their bytes with a neighbour are repeated.
+windows that share all their bytes with a neighbour are repeated.  Keys with
+more segments than a shard holds, as those of a very common line, spread over
+all tasks instead: their windows are counted by fingerprint.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from postlab.llm.suffixes import sorted_suffixes
 #: Bytes of the short strings whose hashes are the keys of windows.
 SEED = 64
 
-#: Bytes of segments sorted together; one key's segments are never split.
+#: Bytes of segments sorted together; the windows of keys with more are counted one by one.
 SHARD_BYTES = 3_000_000
 
 #: Window starts of a text that are hashed at a time.
@@ -36,6 +38,7 @@ STEP = 1 << 18
 _PLACE = np.uint64(2 * STEP - 1)
 
 _BYTE = np.random.default_rng(17).integers(0, 2**64, size=256, dtype=np.uint64)
+_OTHER_BYTE = np.random.default_rng(18).integers(0, 2**64, size=256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -117,10 +120,10 @@ def _cut(texts: DataFrame, least: int) -> DataFrame:
             out = []
             for text, parts in zip(frame["text"], frame["parts"]):
                 data = text.encode()
-                out += [(p["key"], p["print"], p["copies"], data[p["first"]:p["first"] + p["n"] + least - 1]) for p in parts]
-            yield pd.DataFrame(out, columns=["key", "print", "copies", "bytes"])
+                out += [(p["key"], p["print"], p["copies"], p["large"], data[p["first"]:p["first"] + p["n"] + least - 1]) for p in parts]
+            yield pd.DataFrame(out, columns=["key", "print", "copies", "large", "bytes"])
 
-    return texts.select("text", "parts").mapInPandas(run, "key long, print long, copies long, bytes binary")
+    return texts.select("text", "parts").mapInPandas(run, "key long, print long, copies long, large boolean, bytes binary")
 
 
 def repeated_starts(segments: list[bytes], copies: np.ndarray, least: int) -> list[np.ndarray]:
@@ -172,6 +175,35 @@ def _sort_shards(cut: DataFrame, least: int) -> DataFrame:
     return sorted_.mapInPandas(run, "key long, print long, spans array<struct<from: long, to: long>>")
 
 
+def _count_windows(cut: DataFrame, least: int) -> DataFrame:
+    """The result of ``_sort_shards`` without bringing a key's segments together; windows with two equal fingerprints are equal."""
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        power, inverse = _powers(_BASE, STEP + least + 1), _powers(pow(_BASE, -1, 2**64), STEP + least + 1)
+
+        def prints(data: bytes) -> np.ndarray:
+            text = np.frombuffer(data, dtype=np.uint8)
+            sums = np.zeros((2, len(text) + 1), dtype=np.uint64)
+            np.cumsum(np.stack([_BYTE[text], _OTHER_BYTE[text]]) * power[:len(text)], axis=1, out=sums[:, 1:])
+            return mix((sums[:, least:] - sums[:, :-least]) * inverse[:len(text) - least + 1])
+
+        for frame in frames:
+            for at in range(0, len(frame), 200):
+                part = frame.iloc[at:at + 200]
+                found = [prints(data) for data in part["bytes"]]
+                n = [x.shape[1] for x in found]
+                one, other = np.concatenate(found, axis=1).view(np.int64)
+                yield pd.DataFrame({**{c: np.repeat(part[c].to_numpy(), n) for c in ("key", "print", "copies")},
+                                    "at": np.concatenate([np.arange(k) for k in n]), "one": one, "other": other})
+
+    windows = cut.select("key", "print", "copies", "bytes").mapInPandas(
+        run, "key long, print long, copies long, at long, one long, other long")
+    repeated = windows.groupBy("one", "other").agg(F.sum("copies").alias("all")).where("`all` > 1").select("one", "other")
+    starts = windows.join(repeated, ["one", "other"]).groupBy("key", "print").agg(F.sort_array(F.collect_list("at")).alias("at"))
+    first = F.filter("at", lambda x, i: F.coalesce(F.get("at", F.when(i > 0, i - 1)) < x - 1, F.lit(True)))
+    last = F.filter("at", lambda x, i: F.coalesce(F.get("at", i + 1) > x + 1, F.lit(True)))
+    return starts.select("key", "print", F.zip_with(first, last, lambda a, b: F.struct(a.alias("from"), b.alias("to"))).alias("spans"))
+
+
 def _merged(spans: list[dict] | None) -> list[tuple[int, int]]:
     """Maximal runs of bytes under overlapping or touching spans."""
     merged: list[tuple[int, int]] = []
@@ -219,10 +251,12 @@ def repeated_spans(documents: DataFrame, least: int) -> DataFrame:
     segments = stage(_segments(marked.where(F.octet_length("text") >= least), least), "segments")
     unique = segments.groupBy("key", "print").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "mark", "first", "n")).alias("one"))
-    often = segments.groupBy("key").agg(F.sum("times").alias("all")).where("`all` > 1").select("key")
+    often = segments.groupBy("key").agg(F.sum("times").alias("all"), F.sum(F.col("n") + least - 1).alias("size")).where(
+        "`all` > 1").select("key", (F.col("size") > SHARD_BYTES).alias("large"))
     parts = (unique.join(often, "key").groupBy("one.doc_id", "one.mark").agg(
-        F.collect_list(F.struct("key", "print", "copies", "one.first", "one.n")).alias("parts")))
-    spans = stage(_sort_shards(_cut(marked.join(parts, ["doc_id", "mark"]), least), least), "spans")
+        F.collect_list(F.struct("key", "print", "copies", "large", "one.first", "one.n")).alias("parts")))
+    cut = stage(_cut(marked.join(parts, ["doc_id", "mark"]), least), "cut")
+    spans = stage(_sort_shards(cut.where("not large"), least).union(_count_windows(cut.where("large"), least)), "spans")
     return (segments.join(spans, ["key", "print"])
             .select("doc_id", "mark", F.explode(F.transform("spans", lambda x: F.struct(
                 (x["from"] + F.col("first")).alias("from"), (x["to"] + F.col("first") + least).alias("to")))).alias("span"))

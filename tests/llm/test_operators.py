@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from postlab.llm import cotraining, mixing, packing, quality, sharding, suffixes, toxicity
+from postlab.llm import cotraining, mixing, packing, quality, repeated_passages, sharding, suffixes, toxicity
 from postlab.llm.near_duplicates import near_duplicates
 from postlab.llm.repeated_passages import remove_repeats
 from postlab.llm.similar_vectors import similar_vectors
@@ -135,7 +135,16 @@ def test_sorted_suffixes_match_plain_sorting(monkeypatch, memory):
             assert text[a:a + common].tolist() == text[b:b + common].tolist() and text[a + common] != text[b + common]
 
 
-def test_repeated_passages_match_a_plain_search(documents):
+@pytest.mark.parametrize("shard_bytes", [repeated_passages.SHARD_BYTES, 1000])
+def test_repeated_passages_match_a_plain_search(documents, monkeypatch, shard_bytes):
+    sort, sizes = repeated_passages._sort_shards, []
+
+    def watched(cut, least):
+        sizes.extend(r[0] for r in cut.groupBy("key").agg(F.sum(F.length("bytes"))).select("sum(length(bytes))").collect())
+        return sort(cut, least)
+
+    monkeypatch.setattr(repeated_passages, "SHARD_BYTES", shard_bytes)
+    monkeypatch.setattr(repeated_passages, "_sort_shards", watched)
     rows = documents.select("doc_id", "text").collect()
     windows = Counter(t[i:i + 400] for t in ((r["text"] or "").encode() for r in rows) for i in range(len(t) - 399))
     want = []
@@ -148,6 +157,7 @@ def test_repeated_passages_match_a_plain_search(documents):
         want.append((row["doc_id"], hashlib.sha256(np.frombuffer(data, dtype=np.uint8)[~gone].tobytes()).hexdigest()))
     got = [(r["doc_id"], hashlib.sha256(r["kept"]).hexdigest()) for r in remove_repeats(documents, 400).collect()]
     assert sorted(got) == sorted(want)
+    assert sizes and max(sizes) <= shard_bytes
 
 
 def test_packed_pieces_hold_the_tokenizers_ids(documents):
