@@ -10,7 +10,9 @@ compared; the groups found that way are then compared by their full sets.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -25,22 +27,29 @@ from postlab.llm.staging import stage
 #: Words in a shingle.
 SHINGLE = 5
 
-#: Bands and values per band; half the values are minima, half maxima.  At a
-#: similarity of 0.85 a pair misses every band with a probability of 4 in 100,000.
-BANDS, BAND_VALUES = 32, 8
+#: Values per band, half of all minima, half maxima, and the probability with
+#: which a pair right at the wanted similarity may miss every band.
+BAND_VALUES, MISSED = 8, 4e-5
 
 #: How far a signature's estimate may lie below the wanted similarity: five standard deviations.
 SLACK = 0.11
 
-_PERMUTATIONS = BANDS * BAND_VALUES // 2
-_random = np.random.default_rng(11)
-_FACTOR = _random.integers(0, 2**32, size=(_PERMUTATIONS, 1), dtype=np.uint32) | np.uint32(1)
-_SHIFT = _random.integers(0, 2**32, size=(_PERMUTATIONS, 1), dtype=np.uint32)
-#: Each band holds minima and maxima of different permutations.
-_ORDER = _random.permutation(2 * _PERMUTATIONS)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
+def bands_for(percent: int) -> int:
+    """Bands that pairs of this similarity need: 32 for 85 percent, 56 for 80."""
+    return math.ceil(math.log(MISSED) / math.log(1 - min(percent / 100, 0.99) ** BAND_VALUES))
+
+
+@lru_cache
+def _permutations(bands: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Factors and shifts, and an order in which each band holds minima and maxima of different permutations."""
+    random, n = np.random.default_rng(11), bands * BAND_VALUES // 2
+    factor = random.integers(0, 2**32, size=(n, 1), dtype=np.uint32) | np.uint32(1)
+    return factor, random.integers(0, 2**32, size=(n, 1), dtype=np.uint32), random.permutation(2 * n)
+
+
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text; of one to four words, all of them as one shingle."""
     hasher = WordHasher()
@@ -60,18 +69,19 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
                 yield np.zeros(0, dtype=np.uint64)
 
 
-def min_max_signature(shingles: np.ndarray) -> np.ndarray:
+def min_max_signature(shingles: np.ndarray, bands: int) -> np.ndarray:
     """Least and greatest value of the set under every permutation, in band order."""
-    low = np.full((_PERMUTATIONS, 1), 2**32 - 1, dtype=np.uint32)
-    high = np.zeros((_PERMUTATIONS, 1), dtype=np.uint32)
+    factor, shift, order = _permutations(bands)
+    low = np.full(factor.shape, 2**32 - 1, dtype=np.uint32)
+    high = np.zeros(factor.shape, dtype=np.uint32)
     for at in range(0, len(shingles), 4096):
-        permuted = (shingles[at:at + 4096] >> np.uint64(32)).astype(np.uint32) * _FACTOR + _SHIFT
+        permuted = (shingles[at:at + 4096] >> np.uint64(32)).astype(np.uint32) * factor + shift
         low = np.minimum(low, permuted.min(axis=1, keepdims=True))
         high = np.maximum(high, permuted.max(axis=1, keepdims=True))
-    return np.concatenate([low, high]).ravel()[_ORDER]
+    return np.concatenate([low, high]).ravel()[order]
 
 
-def signatures(documents: DataFrame) -> DataFrame:
+def signatures(documents: DataFrame, n_bands: int) -> DataFrame:
     """``doc_id, n_shingles, digest`` of the set, ``signature`` (a byte per value) and ``bands`` of every document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -81,11 +91,11 @@ def signatures(documents: DataFrame) -> DataFrame:
                 if not len(shingles):
                     digests.append(None), short.append(None), bands.append(None)
                     continue
-                values = min_max_signature(shingles)
+                values = min_max_signature(shingles, n_bands)
                 digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
                 short.append((values * np.uint32(0x9E3779B1) >> np.uint32(24)).astype(np.uint8).tobytes())
-                keys = np.arange(BANDS, dtype=np.uint64)
-                for column in values.reshape(BANDS, BAND_VALUES).T:
+                keys = np.arange(n_bands, dtype=np.uint64)
+                for column in values.reshape(n_bands, BAND_VALUES).T:
                     keys = mix((keys + column) * _STEP)
                 bands.append(keys.view(np.int64))
             yield pa.RecordBatch.from_arrays(
@@ -148,7 +158,7 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     a group of its own otherwise.  Other columns are ignored, and an empty table
     gives an empty result.
     """
-    rows = stage(signatures(documents), "signatures")
+    rows = stage(signatures(documents, bands_for(percent)), "signatures")
     classes = rows.where("digest is not null").groupBy("digest").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "signature", "bands")).alias("one"))
     unique = stage(classes.select("digest", "one.doc_id", "one.signature", "one.bands"), "sets")

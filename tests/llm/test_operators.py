@@ -102,6 +102,15 @@ def test_near_duplicates_match_all_pairs(documents):
     assert {(r["doc_id"], r["n_shingles"], r["component_id"]) for r in got} == {(i, len(s), want[i]) for i, s in sets.items()}
 
 
+def test_pairs_right_at_the_wanted_similarity_are_found(spark):
+    rows = []
+    for i in range(2000):
+        common = " ".join(f"w{i}x{k}" for k in range(84))
+        rows += [(2 * i + j, common + "".join(f" {end}{i}x{k}" for k in range(10))) for j, end in enumerate("ab")]
+    made = spark.createDataFrame(rows, "doc_id long, text string")
+    assert near_duplicates(made, 80).where("kept").count() == 2000
+
+
 def test_large_groups_are_linked_block_by_block(spark, monkeypatch):
     monkeypatch.setattr("postlab.llm.components.BLOCK", 7)
     base = ["w%d" % i for i in range(150)]
