@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlab.llm import cotraining, mixing, packing, quality, sharding, toxicity
+from postlab.llm.centroids import cluster_vectors as cluster
 from postlab.llm.near_duplicates import near_duplicates as near_duplicate_groups
+from postlab.llm.repeated_lines import remove_common_lines
 from postlab.llm.repeated_passages import remove_repeats
 from postlab.llm.similar_vectors import similar_vectors as link_vectors
+from postlab.llm.word_runs import collapse_runs
 from postlab.sources.tables import read_table
 
 
@@ -74,3 +77,28 @@ def score_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     documents = read_table(spark, sf_dir, "documents")
     model = cotraining.fit_quality(documents, read_table(spark, sf_dir, "labels"))
     return cotraining.score_quality(documents, model)
+
+
+def cluster_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cluster of every embedding among 16, with sums of squared distances and a digest of its centroid."""
+    centroid = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return cluster(read_table(spark, sf_dir, "embeddings")).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(centroid, 256).alias("centroid_sha256"))
+
+
+def describe_runs(documents: DataFrame) -> DataFrame:
+    """Per document, its stretches of words with a fixed period: their number, the most repetitive one, and digests
+    of all of them and of the text without repetitions."""
+    line = F.transform("runs", lambda x: F.concat(F.concat_ws(",", x["start"], x["length"], x["period"]), F.lit("\n")))
+    most = F.aggregate("runs", F.get("runs", F.lit(0)), lambda best, x: F.when(
+        x["length"] * best["period"] > best["length"] * x["period"], x).otherwise(best))
+    return collapse_runs(documents.select("doc_id", "text")).select("doc_id", "text", "runs", most.alias("most")).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(line, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
+
+
+def drop_common_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without lines that ten documents or more have."""
+    return remove_common_lines(read_table(spark, sf_dir, "documents").select("doc_id", "text"), 10).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
