@@ -14,6 +14,7 @@ import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict, deque
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -81,6 +82,12 @@ class WordEncoder:
         return b"".join(map(self.kept.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(path: str) -> WordEncoder:
+    """The encoder of this worker process; it keeps the ids of words from one task to the next."""
+    return WordEncoder(path)
+
+
 def tokenize(documents: DataFrame, tokenizer_file: str, capacity: int, end_id: int = 0) -> DataFrame:
     """Token pieces of every document: ``doc_id, piece, start, length, ids, ids_crc32``.
 
@@ -93,7 +100,7 @@ def tokenize(documents: DataFrame, tokenizer_file: str, capacity: int, end_id: i
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file)
+        encoder = worker_encoder(tokenizer_file)
         for batch in batches:
             rows: list[tuple] = []
             data: list[bytes] = []
