@@ -60,7 +60,7 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     removed = remove_repeats(read_table(spark, sf_dir, "documents").select("doc_id", "text"), 400)
     return removed.select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
-        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"), "text")
 
 
 def score_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:

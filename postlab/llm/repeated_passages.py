@@ -2,8 +2,9 @@
 
 Every window of ``least`` bytes belongs to the smallest hash of the short
 strings inside it, so equal windows always meet under one key.  Neighbouring
-windows with one key form a segment.  Only segments whose key occurs more than
-once are cut out, one copy of each; shards of them are sorted by suffix, and
+windows with one key form a segment.  A segment that occurs twice is repeated as a
+whole.  The others are cut out with all that share their key, one copy of each;
+shards of them are sorted by suffix, and
 windows that share all their bytes with a neighbour are repeated.  Keys with
 more segments than a shard holds, as those of a very common line, spread over
 all tasks instead: their windows are counted by fingerprint.
@@ -126,8 +127,8 @@ def _cut(texts: DataFrame, least: int) -> DataFrame:
     return texts.select("text", "parts").mapInPandas(run, "key long, print long, copies long, large boolean, bytes binary")
 
 
-def repeated_starts(segments: list[bytes], copies: np.ndarray, least: int) -> list[np.ndarray]:
-    """Per segment, the starts of windows of ``least`` bytes that occur more than once in all copies of all segments."""
+def repeated_starts(segments: list[bytes], least: int) -> list[np.ndarray]:
+    """Per segment, the starts of windows of ``least`` bytes that occur more than once in all segments."""
     ends = np.cumsum([len(x) + 1 for x in segments])
     text = np.ones(int(ends[-1]) + 1, dtype=np.uint16)
     text[-1] = 0
@@ -144,12 +145,11 @@ def repeated_starts(segments: list[bytes], copies: np.ndarray, least: int) -> li
         if same[0] and last is not None:
             repeated[last] = True
         last = positions[-1]
-    return [np.arange(len(x) - least + 1) if n > 1 else np.flatnonzero(repeated[a:a + len(x) - least + 1])
-            for a, x, n in zip(starts.tolist(), segments, copies)]
+    return [np.flatnonzero(repeated[a:a + len(x) - least + 1]) for a, x in zip(starts.tolist(), segments)]
 
 
 def _sort_shards(cut: DataFrame, least: int) -> DataFrame:
-    """Runs of repeated window starts of each segment: ``key, print, spans`` (from, to)."""
+    """Runs of repeated window starts of each segment without copies: ``key, print, spans`` (from, to)."""
     def shards(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, size = [], 0
         for group in whole_groups(frames, ["key"]):
@@ -164,12 +164,12 @@ def _sort_shards(cut: DataFrame, least: int) -> DataFrame:
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for shard in shards(frames):
             spans = []
-            for starts in repeated_starts(shard["bytes"].tolist(), shard["copies"].to_numpy(), least):
+            for starts in repeated_starts(shard["bytes"].tolist(), least):
                 cuts = np.flatnonzero(np.diff(starts) > 1)
                 spans.append([{"from": int(a), "to": int(b)} for a, b in
                               zip(starts[np.append(0, cuts + 1)], starts[np.append(cuts, -1)])] if len(starts) else None)
             found = pd.DataFrame({"key": shard["key"].to_numpy(), "print": shard["print"].to_numpy(), "spans": spans})
-            yield found[found["spans"].notna()]
+            yield found[found["spans"].notna().to_numpy() & (shard["copies"] == 1).to_numpy()]
 
     sorted_ = cut.repartition(shuffle_partitions(cut), "key").sortWithinPartitions("key", "print")
     return sorted_.mapInPandas(run, "key long, print long, spans array<struct<from: long, to: long>>")
@@ -198,7 +198,7 @@ def _count_windows(cut: DataFrame, least: int) -> DataFrame:
     windows = cut.select("key", "print", "copies", "bytes").mapInPandas(
         run, "key long, print long, copies long, at long, one long, other long")
     repeated = windows.groupBy("one", "other").agg(F.sum("copies").alias("all")).where("`all` > 1").select("one", "other")
-    starts = windows.join(repeated, ["one", "other"]).groupBy("key", "print").agg(F.sort_array(F.collect_list("at")).alias("at"))
+    starts = windows.where("copies = 1").join(repeated, ["one", "other"]).groupBy("key", "print").agg(F.sort_array(F.collect_list("at")).alias("at"))
     first = F.filter("at", lambda x, i: F.coalesce(F.get("at", F.when(i > 0, i - 1)) < x - 1, F.lit(True)))
     last = F.filter("at", lambda x, i: F.coalesce(F.get("at", i + 1) > x + 1, F.lit(True)))
     return starts.select("key", "print", F.zip_with(first, last, lambda a, b: F.struct(a.alias("from"), b.alias("to"))).alias("spans"))
@@ -216,13 +216,12 @@ def _merged(spans: list[dict] | None) -> list[tuple[int, int]]:
 
 
 def _remove(texts: DataFrame) -> DataFrame:
-    """Cut ``spans`` out of ``text``, the last two columns; the others pass through."""
+    """Cut ``spans`` out of ``text``; ``row`` passes through."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            *others, texts_, spans = batch.columns
             n_bytes, removed, kept = [], [], []
-            for text, found in zip(texts_, spans):
-                data, at, parts, runs = (text.as_py() or "").encode(), 0, [], _merged(found.as_py())
+            for text, found in zip(batch.column(1), batch.column(2)):
+                data, at, parts, runs = text.as_py().encode(), 0, [], _merged(found.as_py())
                 for a, b in runs:
                     parts.append(data[at:a])
                     at = b
@@ -230,14 +229,14 @@ def _remove(texts: DataFrame) -> DataFrame:
                 removed.append([{"from": a, "to": b} for a, b in runs])
                 kept.append(b"".join([*parts, data[at:]]))
             yield pa.RecordBatch.from_arrays(
-                [*others, pa.array(n_bytes, pa.int64()),
+                [batch.column(0), pa.array(n_bytes, pa.int64()),
                  pa.array(removed, pa.list_(pa.struct([("from", pa.int64()), ("to", pa.int64())]))),
                  pa.array(kept, pa.binary()), pa.array([x.decode("utf-8", "ignore") for x in kept], pa.string())],
-                names=[*batch.schema.names[:-2], "n_bytes", "removed", "kept", "text"])
+                names=["row", "n_bytes", "removed", "kept", "text"])
 
-    schema = StructType(texts.schema.fields[:-2]).add("n_bytes", "long").add(
+    schema = StructType([texts.schema["row"]]).add("n_bytes", "long").add(
         "removed", texts.schema["spans"].dataType).add("kept", "binary").add("text", "string")
-    return texts.mapInArrow(run, schema)
+    return texts.select("row", "text", "spans").mapInArrow(run, schema)
 
 
 def text_mark(text: Column) -> Column:
@@ -249,14 +248,17 @@ def repeated_spans(documents: DataFrame, least: int) -> DataFrame:
     """``doc_id, mark, spans``: bytes under windows of ``least`` bytes that also start elsewhere in the table."""
     marked = documents.select(F.coalesce("doc_id", F.lit(-1)).alias("doc_id"), text_mark(F.col("text")).alias("mark"), "text")
     segments = stage(_segments(marked.where(F.octet_length("text") >= least), least), "segments")
-    unique = segments.groupBy("key", "print").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "mark", "first", "n")).alias("one"))
-    often = segments.groupBy("key").agg(F.sum("times").alias("all"), F.sum(F.col("n") + least - 1).alias("size")).where(
-        "`all` > 1").select("key", (F.col("size") > SHARD_BYTES).alias("large"))
-    parts = (unique.join(often, "key").groupBy("one.doc_id", "one.mark").agg(
+    unique = stage(segments.groupBy("key", "print").agg(
+        F.count(F.lit(1)).alias("copies"), F.max("times").alias("times"), F.min(F.struct("doc_id", "mark", "first", "n")).alias("one")), "unique")
+    open_ = unique.groupBy("key").agg(
+        F.sum(F.col("copies") * F.col("times")).alias("all"), F.min("copies").alias("fewest"),
+        F.sum(F.col("one.n") + least - 1).alias("size")).where("`all` > 1 and fewest = 1").select("key", (F.col("size") > SHARD_BYTES).alias("large"))
+    parts = (unique.join(open_, "key").groupBy("one.doc_id", "one.mark").agg(
         F.collect_list(F.struct("key", "print", "copies", "large", "one.first", "one.n")).alias("parts")))
     cut = stage(_cut(marked.join(parts, ["doc_id", "mark"]), least), "cut")
-    spans = stage(_sort_shards(cut.where("not large"), least).union(_count_windows(cut.where("large"), least)), "spans")
+    whole = unique.where("copies > 1").select("key", "print", F.array(F.struct(
+        F.lit(0).cast("long").alias("from"), (F.col("one.n") - 1).alias("to"))).alias("spans"))
+    spans = whole.union(stage(_sort_shards(cut.where("not large"), least).union(_count_windows(cut.where("large"), least)), "spans"))
     return (segments.join(spans, ["key", "print"])
             .select("doc_id", "mark", F.explode(F.transform("spans", lambda x: F.struct(
                 (x["from"] + F.col("first")).alias("from"), (x["to"] + F.col("first") + least).alias("to")))).alias("span"))
@@ -273,7 +275,8 @@ def remove_repeats(documents: DataFrame, least: int = 400) -> DataFrame:
     bytes); input columns of these names are replaced.  Null texts count as empty;
     repeated rows remove each other; an empty table gives an empty result.
     """
-    others = [c for c in documents.columns if c not in ("text", "n_bytes", "removed", "kept")]
-    marked = documents.select(*others, "text", F.coalesce("doc_id", F.lit(-1)).alias("_id"), text_mark(F.col("text")).alias("_mark"))
-    spans = repeated_spans(documents, least).select(F.col("doc_id").alias("_id"), F.col("mark").alias("_mark"), "spans")
-    return _remove(marked.join(spans, ["_id", "_mark"], "left").select(*others, "text", "spans"))
+    others = [documents[c] for c in documents.columns if c not in ("text", "n_bytes", "removed", "kept")]
+    text = documents["text"]
+    rows = documents.select(F.struct(*others).alias("row"), F.coalesce(text, F.lit("")).alias("text"),
+                            F.coalesce(documents["doc_id"], F.lit(-1)).alias("doc_id"), text_mark(text).alias("mark"))
+    return _remove(rows.join(repeated_spans(documents, least), ["doc_id", "mark"], "left")).select("row.*", "n_bytes", "removed", "kept", "text")

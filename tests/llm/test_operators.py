@@ -16,7 +16,9 @@ from postlab.llm.similar_vectors import similar_vectors
 from postlab.llm.tool_calls import format_tool_calls
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, shard string, kept int, target string"
+#: The last columns carry names that operators use inside or return.
+SCHEMA = ("doc_id long, text string, lang string, source string, n_chars long, shard string, kept int, target string, "
+          "spans string, mark string, row string, key string, size string, words string")
 
 
 def made_texts():
@@ -31,7 +33,7 @@ def made_texts():
 
 @pytest.fixture(scope="module")
 def documents(spark):
-    rows = [(i, t, [None, "en", "de"][i % 3], [None, "b", "a", "Z"][i % 4], None if t is None else len(t), "x", 1, "y")
+    rows = [(i, t, [None, "en", "de"][i % 3], [None, "b", "a", "Z"][i % 4], None if t is None else len(t), "x", 1, "y", *"abcdef")
             for i, t in enumerate(made_texts())]
     return spark.createDataFrame(rows + rows[3:5], SCHEMA)
 
