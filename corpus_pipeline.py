@@ -34,8 +34,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes or more that occur elsewhere."""
-    cut = repeated_passages.remove_repeats(docs, 400)
+    """Cut passages of 250 bytes or more, about 40 words, that occur elsewhere."""
+    cut = repeated_passages.remove_repeats(docs, 250)
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
