@@ -535,7 +535,7 @@ FROM incoming_tweets WHERE "user" IS NOT NULL GROUP BY 1
 _MARKED = f"""
 ev AS (SELECT *, {_post_time('date')} AS post_time FROM incoming_tweets
        WHERE ids IS NOT NULL AND "user" IS NOT NULL AND text IS NOT NULL AND {_post_time('date')} IS NOT NULL),
-marked AS (SELECT *, max(post_time) OVER (ORDER BY arrived_at RANGE BETWEEN UNBOUNDED PRECEDING
+marked AS (SELECT *, max(CASE WHEN post_time <= arrived_at THEN post_time END) OVER (ORDER BY arrived_at RANGE BETWEEN UNBOUNDED PRECEDING
                 AND INTERVAL 1 MICROSECOND PRECEDING) - INTERVAL 1 HOUR AS watermark FROM ev)"""
 
 STREAM_LATE_ROWS = f"""WITH {_MARKED}
