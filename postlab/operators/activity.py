@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlab.functions.text import hashtags, mentions, token_count, trim_wide
+from postlab.functions.text import hashtags, mentions, nonempty_tokens, token_count, trim_wide
 from postlab.functions.times import (
     epoch_seconds,
     parse_post_time,
@@ -197,3 +197,33 @@ def feed_latency_by_day(df: DataFrame) -> DataFrame:
     )
     q = lower_quantiles(rows, ["day"], "delay", {"p50_delay": 0.5, "p99_delay": 0.99})
     return basic.join(q, "day").select("day", "n_rows", "p50_delay", "p99_delay", "max_delay", "n_over_1h")
+
+
+def _week_before(*partition: str):
+    """The seven calendar days before each row's ``day``, whichever of them have rows."""
+    return Window.partitionBy(*partition).orderBy(F.datediff("day", F.lit("1970-01-01"))).rangeBetween(-7, -1)
+
+
+def trending_terms(df: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` terms per day whose share of posts rose most against the seven days before.
+
+    Equal (ids, text) are one post, at its earliest arrival; a post counts once
+    per distinct non-empty term.  Days without posts in the week before give no
+    rows.  Shares are compared as whole numbers, so ties are exact; they go to
+    the term that is first in code-point order.  Windows run over days, one row
+    each per term, never over posts.
+    """
+    posts = df.where("ids IS NOT NULL AND text IS NOT NULL").groupBy("ids", "text").agg(utc_date(F.min("arrived_at")).alias("day"))
+    days = posts.groupBy("day").agg(F.count(F.lit(1)).alias("all")).withColumn("all_before", F.sum("all").over(_week_before()))
+    terms = (
+        posts.select("day", F.explode(F.array_distinct(nonempty_tokens("text"))).alias("term"))
+        .groupBy("day", "term").agg(F.count(F.lit(1)).alias("n_posts"))
+        .withColumn("before", F.coalesce(F.sum("n_posts").over(_week_before("term")), F.lit(0)))
+    )
+    whole = "decimal(19,0)"
+    rise = F.col("n_posts").cast(whole) * F.col("all_before").cast(whole) - F.col("before").cast(whole) * F.col("all").cast(whole)
+    risen = terms.join(days.where("all_before > 0"), "day").withColumn("rise", rise).where("rise > 0")
+    rank = F.row_number().over(Window.partitionBy("day").orderBy(F.col("rise").desc(), F.col("term")))
+    return risen.withColumn("rank", rank.cast("int")).where(F.col("rank") <= k).select(
+        "day", "rank", "term", "n_posts", (F.col("n_posts") / F.col("all")).alias("share"),
+        (F.col("before") / F.col("all_before")).alias("usual_share"))

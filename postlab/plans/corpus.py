@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from postlab.functions.text import clean_text as clean_text_col
 from postlab.functions.text import nonempty_tokens, tokens
 from postlab.functions import times
-from postlab.operators import activity, clean, features, ordering, quality, storage
+from postlab.operators import activity, clean, features, groups, ordering, quality, storage
 from postlab.session import job_location
 from postlab.sources import tables
 
@@ -61,6 +61,12 @@ def weighted_split(spark: SparkSession, base: str) -> DataFrame:
     return ordering.weighted_split(clean_corpus(spark, base)).select("ids", "target", "split")
 
 
+def leak_free_split(spark: SparkSession, base: str) -> DataFrame:
+    """Clean rows with a split that keeps copies of a post, by id or by text, on one side."""
+    grouped = groups.copy_groups(clean_corpus(spark, base))
+    return ordering.weighted_split(grouped, key="group_id").select("ids", "text", "group_id", "split")
+
+
 def class_balance(spark: SparkSession, base: str) -> DataFrame:
     """Clean rows per (split, target) with each class's share of its split."""
     from pyspark.sql import Window
@@ -206,6 +212,11 @@ def feed_latency_by_day(spark: SparkSession, base: str) -> DataFrame:
     return activity.feed_latency_by_day(tables.incoming(spark, base))
 
 
+def trending_terms(spark: SparkSession, base: str) -> DataFrame:
+    """Per UTC day of the feed, the 20 terms whose share of posts rose most against the seven days before."""
+    return activity.trending_terms(tables.incoming(spark, base))
+
+
 def train_incoming_overlap(spark: SparkSession, base: str) -> DataFrame:
     """Incoming posts already in the corpus by id, by trimmed text, or by one row with both.
 

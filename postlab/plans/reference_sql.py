@@ -584,7 +584,34 @@ SELECT (row_number() OVER (ORDER BY n_disagree DESC, "user"))::INTEGER AS rank,
 FROM u QUALIFY rank <= 100
 """
 
+LEAK_FREE_SPLIT = f"""
+WITH RECURSIVE r AS (SELECT ids, text, {_NORM.format(x="regexp_replace(text, '^[Rr][Tt] @[A-Za-z0-9_]+: ', '')")} AS norm FROM tweets WHERE {CLEAN}),
+p AS (SELECT DISTINCT ids, norm FROM r WHERE norm <> ''),
+link AS (SELECT DISTINCT x.ids AS a, y.ids AS b FROM p x JOIN p y USING (norm)),
+reach AS (SELECT DISTINCT ids AS a, ids AS b FROM r UNION SELECT reach.a, link.b FROM reach JOIN link ON reach.b = link.a),
+g AS (SELECT a AS ids, min(b) AS group_id FROM reach GROUP BY a)
+SELECT ids, text, group_id,
+       CASE WHEN {_unit_hash('2000', 'group_id')} < 0.95 THEN 'train'
+            WHEN {_unit_hash('2000', 'group_id')} < 0.975 THEN 'validation' ELSE 'test' END AS split
+FROM r JOIN g USING (ids)
+"""
+
+TRENDING_TERMS = f"""
+WITH p AS (SELECT ids, text, CAST(min(arrived_at) AS DATE) AS day FROM incoming_tweets
+           WHERE ids IS NOT NULL AND text IS NOT NULL GROUP BY ids, text),
+d AS (SELECT day, count(*) AS n FROM p GROUP BY day),
+w AS (SELECT a.day, a.n, sum(b.n) AS m FROM d a JOIN d b ON b.day BETWEEN a.day - 7 AND a.day - 1 GROUP BY ALL),
+t AS (SELECT day, term, count(*) AS n FROM (SELECT day, unnest(list_distinct({_nonempty_tokens('text')})) AS term FROM p) GROUP BY ALL),
+u AS (SELECT a.day, a.term, a.n, coalesce(sum(b.n), 0) AS m FROM t a LEFT JOIN t b
+      ON a.term = b.term AND b.day BETWEEN a.day - 7 AND a.day - 1 GROUP BY ALL)
+SELECT u.day, (row_number() OVER (PARTITION BY u.day ORDER BY u.n * w.m - u.m * w.n DESC, term))::INTEGER AS rank, term,
+       u.n AS n_posts, u.n / w.n AS share, u.m / w.m AS usual_share
+FROM u JOIN w USING (day) WHERE u.n * w.m > u.m * w.n QUALIFY rank <= 20
+"""
+
 ALL = {
+    "leak_free_split": LEAK_FREE_SPLIT,
+    "trending_terms": TRENDING_TERMS,
     "clean_posts": CLEAN_POSTS,
     "tokenize": TOKENIZE,
     "weighted_split": WEIGHTED_SPLIT,
