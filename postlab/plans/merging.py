@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from postlab.operators import model as M
 from postlab.operators import versioned
+from postlab.plans.scoring import saved_model
 from postlab.session import job_location
 from postlab.sources import tables
 from postlab.sources.tables import POST_COLUMNS
@@ -98,7 +99,7 @@ def merge_predictions(spark: SparkSession, base: str, location: str | None = Non
                       batch_starts: tuple[str, ...] = ("2009-05-16 00:00:00",)) -> DataFrame:
     """Upsert scored incoming posts, batch by batch of arrival time, into a table keyed by ids."""
     location = location or job_location(spark, "predictions_table", base)
-    model = M.load_text_model(tables.models(spark, base), tables.model_terms(spark, base))
+    model = saved_model(spark, base)
     rows = tables.incoming(spark, base).where(
         F.col("ids").isNotNull() & F.col("user").isNotNull() & F.col("text").isNotNull()
     )

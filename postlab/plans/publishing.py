@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from postlab.operators import ordering, storage, training
 from postlab.operators import model as M
 from postlab.plans import files
+from postlab.plans.scoring import saved_model
 from postlab.session import job_location, storage_base
 from postlab.sources import csv_folders, tables
 
@@ -66,7 +67,7 @@ def score_and_publish(spark: SparkSession, base: str, location: str | None = Non
                       name: str = "predictions") -> DataFrame:
     """Score the cleaned incoming feed, export it with row numbers and publish it; read back."""
     location = location or job_location(spark, "prediction_export", base)
-    model = M.load_text_model(tables.models(spark, base), tables.model_terms(spark, base))
+    model = saved_model(spark, base)
     rows = tables.incoming(spark, base).where(
         "target IS NOT NULL AND ids IS NOT NULL AND user IS NOT NULL AND text IS NOT NULL"
     ).select("target", "ids", "user", "text")

@@ -609,7 +609,48 @@ SELECT u.day, (row_number() OVER (PARTITION BY u.day ORDER BY u.n * w.m - u.m *
 FROM u JOIN w USING (day) WHERE u.n * w.m > u.m * w.n QUALIFY rank <= 20
 """
 
+_FIRST_DELIVERY = """(SELECT ids, "user", text, arrived_at, 0 AS target FROM incoming_tweets
+  WHERE ids IS NOT NULL AND "user" IS NOT NULL AND text IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY ids ORDER BY arrived_at, text, "user") = 1)"""
+
+
+def _refresh_day(time: str) -> str:
+    """The Berlin day of the first 01:00 there after a UTC wall-clock time."""
+    return f"(CAST(timezone('Europe/Berlin', timezone('UTC', {time})) - INTERVAL 1 HOUR AS DATE) + 1)"
+
+
+DAILY_REFRESH = f"""WITH {_scored(_FIRST_DELIVERY, 'true')},
+n AS (SELECT {_refresh_day('arrived_at')} AS day, count(*) AS n, count(*) FILTER (WHERE {_with_code()} = 4) AS pos, max(arrived_at) AS top
+      FROM scored GROUP BY 1),
+d AS (SELECT CAST(unnest(generate_series(min({_refresh_day('arrived_at')}), max({_refresh_day('arrived_at')}), INTERVAL 1 DAY)) AS DATE) AS day
+      FROM incoming_tweets)
+SELECT timezone('UTC', timezone('Europe/Berlin', day + INTERVAL 1 HOUR)) AS refresh_at, coalesce(n, 0) AS n_new,
+       coalesce(pos, 0) AS n_new_positive, coalesce(sum(n) OVER w, 0)::BIGINT AS n_published, max(top) OVER w AS newest_arrival
+FROM d LEFT JOIN n USING (day) WINDOW w AS (ORDER BY day ROWS UNBOUNDED PRECEDING)
+"""
+
+PROMOTE_MODEL = f"""
+WITH cm AS (SELECT * FROM models WHERE status = 'complete'),
+mt AS (SELECT DISTINCT t.model_id, t.term_index, t.term, t.idf, t.coefficient FROM model_terms t JOIN cm USING (model_id)),
+r AS (SELECT row_number() OVER () AS rid, * FROM (SELECT DISTINCT ids, text, target FROM incoming_tweets
+      WHERE ids IS NOT NULL AND "user" IS NOT NULL AND text IS NOT NULL AND target IN (0, 4))),
+s AS (SELECT rid, model_id, sum(idf * coefficient) AS s FROM (SELECT rid, unnest({_tokens('text')}) AS term FROM r) JOIN mt USING (term) GROUP BY ALL),
+g AS (SELECT r.rid, target, cm.*, cm.intercept + coalesce(s.s, 0) AS margin
+      FROM r CROSS JOIN cm LEFT JOIN s ON s.rid = r.rid AND s.model_id = cm.model_id),
+p AS (SELECT model_id, target, round(CASE WHEN label_order[2] = '0' THEN -margin ELSE margin END, 9) AS score,
+             label_order[CASE WHEN 1 / (1 + exp(-margin)) > threshold THEN 2 ELSE 1 END] = CAST(target AS VARCHAR) AS good FROM g),
+h AS (SELECT model_id, score, count(*) FILTER (WHERE target = 4) AS pos, count(*) FILTER (WHERE target = 0) AS neg FROM p GROUP BY ALL),
+b AS (SELECT *, sum(neg) OVER (PARTITION BY model_id ORDER BY score) - neg AS below FROM h),
+a AS (SELECT model_id, sum(pos * (below + neg / 2)) / (sum(pos) * sum(neg)) AS roc_auc FROM b GROUP BY model_id),
+c AS (SELECT model_id, count(*) AS n_rows, count(*) FILTER (WHERE good) AS n_correct FROM p GROUP BY model_id)
+SELECT model_id, n_rows, n_correct, n_correct / n_rows AS accuracy, roc_auc,
+       row_number() OVER (ORDER BY roc_auc DESC NULLS LAST, created_at DESC, model_id DESC) = 1 AS chosen
+FROM c JOIN a USING (model_id) JOIN cm USING (model_id)
+"""
+
 ALL = {
+    "daily_refresh": DAILY_REFRESH,
+    "promote_model": PROMOTE_MODEL,
     "leak_free_split": LEAK_FREE_SPLIT,
     "trending_terms": TRENDING_TERMS,
     "clean_posts": CLEAN_POSTS,

@@ -1,7 +1,7 @@
 """Jobs that score rows with a saved text model.
 
-The model is the latest complete save in the ``models`` / ``model_terms``
-tables.  Its vocabulary (bounded by ``MAX_VOCABULARY``) is the only data
+The model is the one that the session's promotion log names (see ``serving``),
+or else the latest complete save in the ``models`` / ``model_terms`` tables.  Its vocabulary (bounded by ``MAX_VOCABULARY``) is the only data
 collected to the driver; scoring itself is a narrow, JVM-side projection.
 """
 
@@ -14,12 +14,15 @@ from postlab.functions.text import tokens
 from postlab.functions.times import utc_date
 from postlab.operators import metrics
 from postlab.operators import model as M
+from postlab.plans import serving
 from postlab.sources import tables
 
 CLEAN = ["target", "ids", "user", "text"]
 
 
 def saved_model(spark: SparkSession, base: str, model_id: int | None = None) -> M.TextModel:
+    if model_id is None:
+        model_id = serving.promoted_model_id(spark)
     return M.load_text_model(tables.models(spark, base), tables.model_terms(spark, base), model_id)
 
 
