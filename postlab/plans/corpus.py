@@ -100,10 +100,8 @@ def fit_vocabulary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fit_idf(spark: SparkSession, base: str) -> DataFrame:
-    """Document frequency and idf of the vocabulary terms (counts the training rows once)."""
-    rows = training_rows(spark, base)
-    vocab = features.fit_vocabulary(rows)
-    return features.fit_idf(rows, vocab).select("term", "doc_freq", "idf")
+    """Document frequency and idf of the vocabulary terms over the training rows, from one pass over the texts."""
+    return features.fit_idf(training_rows(spark, base)).select("term", "doc_freq", "idf")
 
 
 def ngram_features(spark: SparkSession, base: str) -> DataFrame:
@@ -120,19 +118,21 @@ def term_class_log_odds(spark: SparkSession, base: str) -> DataFrame:
     return features.term_class_log_odds(rows)
 
 
-def heavy_hitter_terms(spark: SparkSession, base: str, support: float = 0.001) -> DataFrame:
-    """Every non-empty token occurring in more than ``support`` of all token occurrences.
+#: Terms that each sketch of frequent terms holds; counts are off by less than a 25,000th of all tokens.
+TRACKED_TERMS = 100_000
 
-    At most ``1 / support`` terms can qualify, so the result is bounded
-    whatever the corpus size.  Counts come from a partially aggregated
-    group-by (per-task memory is bounded by the task's distinct terms and
-    spills when needed); the total token count is one scalar on the driver.
-    The counts are exact, which meets any approximation bound.
+
+def heavy_hitter_terms(spark: SparkSession, base: str, support: float = 0.001, tracked: int = TRACKED_TERMS) -> DataFrame:
+    """Every non-empty token that makes up more than ``support`` of all tokens, with approximate counts.
+
+    Each task keeps a frequent-items sketch of at most ``tracked`` terms, and only
+    sketches are merged, so memory does not grow with the vocabulary.  Counts
+    are never too low, and exact while there are no more distinct terms than that.
     """
-    toks = tables.tweets(spark, base).where(F.col("text").isNotNull()).select(F.explode(nonempty_tokens("text")).alias("term"))
-    counts = toks.groupBy("term").agg(F.count(F.lit(1)).alias("approx_count"))
-    total = counts.agg(F.sum("approx_count")).first()[0] or 0
-    return counts.where(F.col("approx_count") > F.lit(support * total))
+    terms = tables.tweets(spark, base).where("text IS NOT NULL").select(F.explode(nonempty_tokens("text")).alias("term"))
+    found = terms.agg(F.expr(f"approx_top_k(term, {int(2 / support)}, {tracked})").alias("top"), F.count(F.lit(1)).alias("total"))
+    return found.select("total", F.inline("top").alias("term", "approx_count")).where(
+        F.col("approx_count") > support * F.col("total")).select("term", "approx_count")
 
 
 def profile_columns(spark: SparkSession, base: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Approximate jobs stay within their stated error bounds of the exact answers."""
 
 import bisect
+import re
+from collections import Counter
 
 import pytest
 
@@ -31,6 +33,16 @@ def test_length_quantiles_rank_error(spark, odd_dir):
         assert lo - 0.001 * n <= r["q"] * n <= hi + 0.001 * n
 
 
+@pytest.mark.parametrize("tracked", [corpus.TRACKED_TERMS, 8000])
+def test_frequent_terms_within_half_the_support(spark, odd_dir, tracked):
+    texts = [r["text"] for r in tables.tweets(spark, odd_dir).where("text IS NOT NULL").collect()]
+    true = Counter(t for text in texts for t in re.split(r"[ \t\n\r\f\v]", text.lower()) if t)
+    total = sum(true.values())
+    got = {r["term"]: r["approx_count"] for r in corpus.heavy_hitter_terms(spark, odd_dir, tracked=tracked).collect()}
+    assert len(true) > 8000 and {t for t, n in true.items() if n > 0.001 * total} <= set(got)
+    assert all(abs(n - true[t]) <= 0.0005 * total <= true[t] for t, n in got.items())
+
+
 def test_binned_auc_close_to_exact(spark, odd_dir):
     exact = scoring.roc_auc(spark, odd_dir).first()
     binned = scoring.approx_roc_auc(spark, odd_dir).first()

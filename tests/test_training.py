@@ -27,7 +27,7 @@ def test_vocabulary_idf_and_labels(spark):
     df = _docs(spark)
     vocab = features.fit_vocabulary(df).orderBy("term_index").collect()
     assert [r["term"] for r in vocab] == ["good", "day", "bad", "film", "end", "not", "today"]
-    idf = {r["term"]: (r["doc_freq"], r["idf"]) for r in features.fit_idf(df, features.fit_vocabulary(df)).collect()}
+    idf = {r["term"]: (r["doc_freq"], r["idf"]) for r in features.fit_idf(df).collect()}
     assert idf["good"] == (5, pytest.approx(math.log(9 / 6)))
     assert idf["bad"] == (3, 0.0)
     assert features.label_order(df) == ["4", "0"]
