@@ -9,26 +9,33 @@ coefficients, and the margin is the intercept plus the sum of the sparse
 contribution values.  No shuffle and no Python runs per row.
 
 Only model-sized data reaches the driver: the vocabulary of the chosen model,
-whose size is checked against ``MAX_VOCABULARY`` before it is collected.
+whose size is checked against ``MAX_VOCABULARY`` before it is collected.  A model
+with more terms stays a table, and rows find their terms in it by a join.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.ml.linalg import DenseVector
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.linalg import DenseVector, SparseVector, VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlab.functions.text import tokens
 
+#: Terms up to which a model is held in memory.
 MAX_VOCABULARY = 1 << 18
 
+TERM_COLUMNS = ["term_index", "term", "idf", "coefficient"]
+
 
 @dataclass(frozen=True)
 class TextModel:
-    """A fitted TF-IDF logistic-regression text model, as plain values."""
+    """A fitted TF-IDF logistic-regression text model, as plain values.
+
+    A large model has no ``terms``, ``idf`` and ``coefficients`` here but a ``table`` of them, with ``table_size`` rows.
+    """
 
     terms: tuple
     idf: tuple
@@ -39,11 +46,27 @@ class TextModel:
     model_id: int | None = None
     name: str | None = None
     created_at: object = None
-    extra: dict = field(default_factory=dict, compare=False)
+    table: DataFrame | None = field(default=None, compare=False)
+    table_size: int = 0
 
     @property
     def vocab_size(self) -> int:
-        return len(self.terms)
+        return self.table_size or len(self.terms)
+
+    def term_table(self, spark: SparkSession) -> DataFrame:
+        """One row per term with its index, idf and coefficient; marked for broadcasting while it is small."""
+        if self.table is not None:
+            return self.table
+        rows = zip(range(len(self.terms)), self.terms, self.idf, self.coefficients)
+        return F.broadcast(spark.createDataFrame(list(rows), "term_index int, term string, idf double, coefficient double"))
+
+    def in_memory(self) -> TextModel:
+        """The model with all its terms on the driver, as an MLlib pipeline needs them, whatever their number."""
+        if self.table is None:
+            return self
+        rows = self.table.orderBy("term_index").toPandas()
+        return replace(self, terms=tuple(rows["term"].tolist()), idf=tuple(map(float, rows["idf"])),
+                       coefficients=tuple(map(float, rows["coefficient"])), table=None, table_size=0)
 
 
 def complete_models(models: DataFrame, terms: DataFrame) -> DataFrame:
@@ -72,7 +95,7 @@ def latest_model_id(models: DataFrame, terms: DataFrame) -> int | None:
 
 
 def load_text_model(models: DataFrame, terms: DataFrame, model_id: int | None = None) -> TextModel:
-    """Collect one saved model (the latest complete one by default): two small jobs."""
+    """One saved model (the latest complete one by default); its terms are collected up to ``MAX_VOCABULARY`` of them."""
     if model_id is None:
         header = (
             complete_models(models, terms)
@@ -86,19 +109,9 @@ def load_text_model(models: DataFrame, terms: DataFrame, model_id: int | None =
         if header is None:
             raise LookupError(f"model {model_id} not found")
     model_id = int(header["model_id"])
-    if header["vocab_size"] > MAX_VOCABULARY:
-        raise ValueError(f"vocabulary of {header['vocab_size']} terms exceeds {MAX_VOCABULARY}")
-    rows = (
-        terms.where(F.col("model_id") == F.lit(model_id))
-        .select("term_index", "term", "idf", "coefficient")
-        .dropDuplicates(["term_index"])
-        .orderBy("term_index")
-        .toPandas()
-    )
-    return TextModel(
-        terms=tuple(rows["term"].tolist()),
-        idf=tuple(float(v) for v in rows["idf"]),
-        coefficients=tuple(float(v) for v in rows["coefficient"]),
+    table = terms.where(F.col("model_id") == F.lit(model_id)).select(*TERM_COLUMNS).dropDuplicates(["term_index"])
+    model = TextModel(
+        terms=(), idf=(), coefficients=(), table=table, table_size=int(header["vocab_size"]),
         intercept=float(header["intercept"]),
         threshold=float(header["threshold"]),
         label_order=tuple(header["label_order"]),
@@ -106,6 +119,7 @@ def load_text_model(models: DataFrame, terms: DataFrame, model_id: int | None =
         name=header["name"],
         created_at=header["created_at"],
     )
+    return model if model.table_size > MAX_VOCABULARY else model.in_memory()
 
 
 def all_complete_models(models: DataFrame, terms: DataFrame) -> list[TextModel]:
@@ -152,9 +166,34 @@ def _counter(model: TextModel, words: str, out: str) -> CountVectorizerModel:
     return stage.copy({stage.inputCol: words, stage.outputCol: out})
 
 
+def _look_up(df: DataFrame, model: TextModel, words: str, out: str) -> DataFrame:
+    """Add the model's terms in each token array as (term_index, count, idf, coefficient), by a join with its table.
+
+    Equal token arrays are looked up once, and a term's occurrences in one array meet the table as one row.
+    """
+    counts = df.select(words).distinct().select(words, F.explode(words).alias("term")).groupBy(words, "term").agg(
+        F.count(F.lit(1)).cast("double").alias("count"))
+    found = counts.join(model.table, "term").groupBy(words).agg(
+        F.sort_array(F.collect_list(F.struct("term_index", "count", "idf", "coefficient"))).alias(out))
+    return df.join(found, words, "left").withColumn(out, F.coalesce(out, F.array().cast(found.schema[out].dataType)))
+
+
+_sparse = F.udf(lambda size, indices, values: SparseVector(size, indices, values), VectorUDT())
+
+
+def _vectors(df: DataFrame, model: TextModel, found: str, prefix: str) -> DataFrame:
+    """The vectors of ``vectorize`` from looked-up terms."""
+    values = {"cv": lambda x: x["count"], "features": lambda x: x["count"] * x["idf"],
+              "contrib": lambda x: x["count"] * x["idf"] * x["coefficient"]}
+    return df.withColumns({prefix + name: _sparse(F.lit(model.vocab_size), F.col(found)["term_index"], F.transform(found, value))
+                           for name, value in values.items()})
+
+
 def vectorize(df: DataFrame, model: TextModel, words: str = "words", prefix: str = "") -> DataFrame:
     """Add ``cv`` (term counts), ``features`` (count * idf) and ``contrib``
     (count * idf * coefficient) sparse vectors from an existing token column."""
+    if model.table is not None:
+        return _vectors(_look_up(df, model, words, "_found"), model, "_found", prefix).drop("_found")
     cv = _counter(model, words, prefix + "cv")
     idf = ElementwiseProduct(scalingVec=DenseVector(list(model.idf)), inputCol=prefix + "cv", outputCol=prefix + "features")
     coef = ElementwiseProduct(
@@ -173,12 +212,20 @@ def score(df: DataFrame, model: TextModel, text: str = "text", keep_vectors: boo
     """Append words, margin, probability, prediction and predicted_target.
 
     prediction is 1.0 when the probability is strictly above the threshold.
-    A ``label`` column is added when the rows carry a ``target``.
+    A ``label`` column is added when the rows carry a ``target``.  A model held as
+    a table is joined, which a stream can only do batch by batch.
     """
     words = prefix + "words"
-    out = vectorize(df.withColumn(words, tokens(text)), model, words, prefix)
-    margin = F.lit(model.intercept) + vector_sum(prefix + "contrib")
-    out = out.withColumn(prefix + "margin", margin)
+    out = df.withColumn(words, tokens(text))
+    if model.table is None:
+        out = vectorize(out, model, words, prefix)
+        total = vector_sum(prefix + "contrib")
+    else:
+        out = _look_up(out, model, words, "_found")
+        total = F.aggregate("_found", F.lit(0.0), lambda acc, x: acc + x["count"] * x["idf"] * x["coefficient"])
+    out = out.withColumn(prefix + "margin", F.lit(model.intercept) + total)
+    if model.table is not None:
+        out = (_vectors(out, model, "_found", prefix) if keep_vectors else out).drop("_found")
     out = out.withColumn(prefix + "probability", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col(prefix + "margin"))))
     out = out.withColumn(
         prefix + "prediction",

@@ -38,6 +38,7 @@ def to_classifier(spark: SparkSession, model: TextModel) -> LogisticRegressionMo
 
 def to_pipeline(spark: SparkSession, model: TextModel) -> PipelineModel:
     """The five fitted stages of a model given as values."""
+    model = model.in_memory()
     return PipelineModel([
         Tokenizer(inputCol="text", outputCol="words"),
         CountVectorizerModel.from_vocabulary(list(model.terms), inputCol="words", outputCol="cv"),

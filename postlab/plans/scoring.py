@@ -1,8 +1,8 @@
 """Jobs that score rows with a saved text model.
 
 The model is the one that the session's promotion log names (see ``serving``),
-or else the latest complete save in the ``models`` / ``model_terms`` tables.  Its vocabulary (bounded by ``MAX_VOCABULARY``) is the only data
-collected to the driver; scoring itself is a narrow, JVM-side projection.
+or else the latest complete save in the ``models`` / ``model_terms`` tables.  Up to ``MAX_VOCABULARY`` terms are the only data
+collected to the driver, and scoring is a narrow, JVM-side projection; larger models are joined.
 """
 
 from __future__ import annotations
@@ -116,16 +116,13 @@ def explain_prediction(spark: SparkSession, base: str, top: int = 3) -> DataFram
     Posts are made distinct by (ids, user, text) -- one shuffle -- and the
     per-term contributions are ranked inside that same partitioning, so the
     ranking adds no second shuffle.  The vocabulary table is broadcast
-    (bounded by the model size).
+    while the model is small enough for memory.
     """
     model = saved_model(spark, base)
     posts = _not_null(tables.incoming(spark, base), ["ids", "user", "text"]).select("ids", "user", "text").distinct()
-    weights = spark.createDataFrame(
-        list(zip(model.terms, model.idf, model.coefficients)), "term string, idf double, coefficient double"
-    )
     toks = posts.select("ids", "user", "text", F.explode(tokens("text")).alias("term"))
     contrib = (
-        toks.join(F.broadcast(weights), "term")
+        toks.join(model.term_table(spark), "term")
         .groupBy("ids", "user", "text", "term")
         .agg((F.count(F.lit(1)) * F.first("idf") * F.first("coefficient")).alias("contribution"))
     )

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from postlab.operators import features, model_store, training
 from postlab.operators import model as M
+from postlab.plans import publishing, scoring
 from postlab.sources import tables
+from tests import compare
 
 # made-up labelled posts for the test
 DOCS = [
@@ -123,3 +125,22 @@ def test_random_split_option_is_complete(spark, small_dir):
     out = ordering.weighted_split(df, method="random")
     assert out.count() == df.count()
     assert {r["split"] for r in out.select("split").distinct().collect()} <= {"train", "validation", "test"}
+
+
+@pytest.mark.parametrize("job", ["predict", "tfidf", "term_counts", "explain_prediction", "oov_rate_by_day", "model_drift_by_day"])
+def test_models_too_large_for_memory_score_alike(spark, small_dir, monkeypatch, job):
+    want = compare.rows_of_spark(getattr(scoring, job)(spark, small_dir))
+    monkeypatch.setattr(M, "MAX_VOCABULARY", 100)
+    assert scoring.saved_model(spark, small_dir).terms == ()
+    assert compare.rows_of_spark(getattr(scoring, job)(spark, small_dir)) == want
+
+
+def test_exports_and_saves_of_models_too_large_for_memory(spark, small_dir, scratch_dir, monkeypatch):
+    def exported(name):
+        rows = publishing.score_and_publish(spark, small_dir, f"{scratch_dir}/{name}").drop("row_index")
+        return sorted(map(tuple, rows.collect()), key=repr)
+
+    whole, want = scoring.saved_model(spark, small_dir), exported("memory")
+    monkeypatch.setattr(M, "MAX_VOCABULARY", 100)
+    assert exported("joined") == want
+    assert training.to_text_model(model_store.to_pipeline(spark, scoring.saved_model(spark, small_dir))).terms == whole.terms
