@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from postlab.llm.staging import shuffle_partitions, stage
 
-#: numpy draws hypergeometric numbers exactly up to this population.
-EXACT_POPULATION = 10**9
+#: numpy draws hypergeometric numbers up to this population.
+NUMPY_POPULATION = 10**9
 
 #: Rows of a shard that one task receives and orders.
 BLOCK_ROWS = 100_000
@@ -28,21 +28,37 @@ def shard_sizes(rows: int, shards: int) -> np.ndarray:
     return np.array([rows // shards + (j < rows % shards) for j in range(shards)], dtype=np.int64)
 
 
+def _weights_beyond(mode: int, step: int, good: int, bad: int, picks: int) -> np.ndarray:
+    """Probabilities of the numbers above (``step`` 1) or below (-1) the mode, relative to the mode's, until they vanish."""
+    parts, last, at = [np.zeros(0)], 1.0, mode
+    while last > 1e-20:
+        k = at + step * np.arange(4096.0)
+        if step > 0:
+            ratios = (good - k) * (picks - k) / ((k + 1) * (bad - picks + k + 1))
+        else:
+            ratios = k * (bad - picks + k) / ((good - k + 1) * (picks - k + 1))
+        # The first impossible number has the ratio 0 and ends the row.
+        parts.append(last * np.cumprod(np.maximum(ratios, 0)))
+        last, at = parts[-1][-1], at + step * 4096
+    return np.concatenate(parts)
+
+
 def _draw(rng: np.random.Generator, good: int, bad: int, picks: int) -> int:
-    """How many of ``picks`` draws without replacement are good."""
-    if good + bad < EXACT_POPULATION:
+    """How many of ``picks`` draws without replacement are good.
+
+    Beyond numpy's population the draw goes through the probabilities around the
+    mode, each of which follows from its neighbour.
+    """
+    if good + bad < NUMPY_POPULATION:
         return int(rng.hypergeometric(good, bad, picks))
-    total = good + bad
-    mean = picks * good / total
-    spread = np.sqrt(mean * (bad / total) * ((total - picks) / max(1, total - 1)))
-    return int(np.clip(np.rint(rng.normal(mean, spread)), max(0, picks - bad), min(good, picks)))
+    mode = (picks + 1) * (good + 1) // (good + bad + 2)
+    below, above = (_weights_beyond(mode, step, good, bad, picks) for step in (-1, 1))
+    so_far = np.cumsum(np.concatenate([below[::-1], [1.0], above]))
+    return mode - len(below) + int(np.searchsorted(so_far, rng.random() * so_far[-1], side="right"))
 
 
 def communication_matrix(counts: list[int], sizes: np.ndarray, seed: int) -> np.ndarray:
-    """Rows sent from each source (``counts``) to each shard (``sizes``); both sums hold exactly.
-
-    Above a population of 10**9 the normal limit of the hypergeometric law is used.
-    """
+    """Rows sent from each source (``counts``) to each shard (``sizes``); both sums hold exactly."""
     rng = np.random.default_rng([seed, len(counts), len(sizes)])
     left = sizes.astype(np.int64).copy()
     matrix = np.zeros((len(counts), len(sizes)), dtype=np.int64)
