@@ -33,16 +33,20 @@ def call_depths(calls: DataFrame) -> DataFrame:
     """``key, depth`` of calls (``key``, ``needs``: keys of other calls) in topological order.
 
     Calls that need nothing have depth 0, others one more than the deepest they
-    need.  Calls in a circle, or after one that is missing, are left out.
+    need.  Calls in a circle, or after one that is missing, are left out.  Each step
+    looks only at calls that need one placed in the step before, and remembers how
+    many needs of theirs are met.
     """
     edges = stage(calls.select("key", F.explode(F.array_distinct("needs")).alias("need")), "needs")
     total = edges.groupBy("key").agg(F.count(F.lit(1)).alias("total"))
     known = stage(calls.select("key").distinct().join(total, "key", "left_anti").withColumn("depth", F.lit(0)), "depths")
-    newest = known
+    newest, waiting = known, None
     while not newest.isEmpty():
-        met = edges.join(known.withColumnRenamed("key", "need"), "need").groupBy("key").agg(
-            F.count(F.lit(1)).alias("met"), (F.max("depth") + 1).alias("depth"))
-        newest = stage(met.join(total, "key").where("met = total").join(known, "key", "left_anti").select("key", "depth"), "depths")
+        met = edges.join(newest.withColumnRenamed("key", "need"), "need").select("key", F.lit(1).cast("long").alias("met"), F.col("depth") + 1)
+        met = (met if waiting is None else met.union(waiting)).toDF("key", "met", "depth").groupBy("key").agg(
+            F.sum("met").alias("met"), F.max("depth").alias("depth"))
+        met = stage(met.join(total, "key"), "depths")
+        newest, waiting = met.where("met = total").select("key", "depth"), met.where("met < total").select("key", "met", "depth")
         known = known.union(newest)
     return known
 
