@@ -76,7 +76,7 @@ def _hashed(embeddings: DataFrame) -> DataFrame:
     """``vec_id, digest`` of label and vector, unit ``vector`` and ``buckets``; nulls where nothing may link."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            out = pd.DataFrame({"vec_id": frame["vec_id"], "digest": None, "vector": None, "buckets": None}, dtype=object)
+            digests, vectors, bucket_keys = ([None] * len(frame) for _ in range(3))
             sizes = frame["embedding"].map(lambda x: 0 if x is None else len(x)).to_numpy()
             for width in np.unique(sizes[(sizes > 0) & frame["label"].notna().to_numpy()]):
                 at = np.flatnonzero((sizes == width) & frame["label"].notna().to_numpy())
@@ -90,11 +90,10 @@ def _hashed(embeddings: DataFrame) -> DataFrame:
                 values /= np.sqrt((values * values).sum(axis=1, keepdims=True))
                 labels = frame["label"].iloc[at].astype("int64").to_numpy()
                 keys = mix(buckets(values) + mix(labels.astype(np.uint64) * np.uint64(4096) + np.uint64(width))[:, None])
-                for i, value, label, key in zip(at, values, labels, keys.view(np.int64)):
-                    data = value.tobytes()
-                    out.iat[i, 1] = hashlib.blake2b(data + int(label).to_bytes(8, "little", signed=True), digest_size=16).digest()
-                    out.iat[i, 2], out.iat[i, 3] = data, key
-            yield out
+                for i, value, label, key in zip(at.tolist(), values, labels.tolist(), keys.view(np.int64)):
+                    vectors[i], bucket_keys[i] = value.tobytes(), key
+                    digests[i] = hashlib.blake2b(vectors[i] + label.to_bytes(8, "little", signed=True), digest_size=16).digest()
+            yield pd.DataFrame({"vec_id": frame["vec_id"], "digest": digests, "vector": vectors, "buckets": bucket_keys})
 
     return embeddings.select("vec_id", "embedding", "label").mapInPandas(
         run, "vec_id long, digest binary, vector binary, buckets array<long>")
