@@ -1,9 +1,10 @@
 """Document quality by co-training a text classifier and a page classifier.
 
 One classifier reads the words, the other only what describes the page: source,
-language, length, lines and kinds of characters.  Round by round each labels the
-unlabelled documents it is surest about for the other one.  Labelled documents
-set aside weigh the two views against each other and calibrate the result.
+language, length, lines and kinds of characters.  In each round both go over all
+documents and label those they are surest about for the other one; only sums of what
+these documents hold come back.  Labelled documents set aside tell how sure is sure enough,
+weigh the two views against each other and calibrate the result.
 """
 
 from __future__ import annotations
@@ -21,11 +22,14 @@ from postlab.llm.hashing import WordHasher, mix, text_chunks
 #: Hash buckets of words, of sources and of languages.
 WORDS, SOURCES, LANGUAGES = 1 << 16, 64, 16
 
-#: Labelled documents of each class and unlabelled ones that a fit uses at most, taken in hash order.
-SAMPLE, POOL = 2500, 8000
+#: Labelled documents of each class that a fit uses at most, taken in hash order.
+SAMPLE = 2500
 
-#: Rounds, and the share of the unlabelled documents that each view labels per round.
-ROUNDS, SHARE = 4, 0.05
+#: Rounds, and by how much the share of documents that each view labels grows per round.
+ROUNDS, SHARE = 3, 0.07
+
+#: How much all documents labelled by a view count at most, against those labelled by people.
+LENT = 0.5
 
 _KINDS = [range(65, 91), range(48, 58), b"#*$%&|<>!?=_{}[]", b".,;:", b"\n", b" "]
 #: Columns of the page features: kinds of characters, length, lines, stated length, source and language.
@@ -56,14 +60,30 @@ def views(texts: pa.Array, lang: pa.Array, source: pa.Array, n_chars: pa.Array)
     return words, np.concatenate([page, stated, _category(source, SOURCES), _category(lang, LANGUAGES)], axis=1).astype(np.float32)
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, each: np.ndarray | float = 1.0) -> np.ndarray:
-    """Weights and a constant by Newton's method; ``each`` says how much a row counts."""
-    x = np.append(x, np.ones((len(x), 1)), axis=1).astype(np.float64)
+def _with_constant(page: np.ndarray) -> np.ndarray:
+    return np.append(page, np.ones((len(page), 1), dtype=page.dtype), axis=1).astype(np.float64)
+
+
+def _slope(x: np.ndarray, y: np.ndarray, w: np.ndarray, each: np.ndarray | float = 1.0) -> tuple[np.ndarray, np.ndarray]:
+    """First and second derivatives of the logistic loss of rows at weights ``w``."""
+    p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+    return x.T @ (each * (p - y)), (x * (each * (p * (1 - p) + 1e-6))[:, None]).T @ x
+
+
+def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, each: np.ndarray | float = 1.0, lent: Lent | None = None) -> np.ndarray:
+    """Weights and a constant by Newton's method; ``each`` says how much a row counts.
+
+    The loss of ``lent`` documents enters by its derivatives at the weights they were taken at.
+    """
+    x = _with_constant(x)
     w = np.zeros(x.shape[1])
     for _ in range(25):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        curve = (x * (each * (p * (1 - p) + 1e-6))[:, None]).T @ x + ridge * np.eye(len(w))
-        w -= np.linalg.solve(curve, x.T @ (each * (p - y)) + ridge * w)
+        slope, curve = _slope(x, y, w, each)
+        if lent is not None and lent.pages:
+            share = min(1.0, LENT * len(x) / lent.pages)
+            slope = slope + share * (lent.slope + lent.curve @ (w - lent.at))
+            curve = curve + share * lent.curve
+        w -= np.linalg.solve(curve + ridge * np.eye(len(w)), slope + ridge * w)
     return w
 
 
@@ -84,46 +104,49 @@ class CoTrained:
         return 1 / (1 + np.exp(-np.clip(self.margins(words, page) @ self.joint[:-1] + self.joint[-1], -30, 30)))
 
 
-def _ratios(words: list[np.ndarray], y: np.ndarray) -> np.ndarray:
-    counts = np.ones((2, WORDS))
-    for w, good in zip(words, y):
-        np.add.at(counts[int(good)], w, 1)
+@dataclass
+class Lent:
+    """What the documents hold that one view labels for the other: word counts by class, and the loss of their pages.
+
+    ``slope`` and ``curve`` are the loss's derivatives at the page weights ``at``.
+    """
+
+    words: np.ndarray
+    pages: float
+    slope: np.ndarray
+    curve: np.ndarray
+    at: np.ndarray
+
+
+def _word_counts(words: list[np.ndarray], y: np.ndarray) -> np.ndarray:
+    held = [np.concatenate([*(words[i] for i in np.flatnonzero(y == label)), np.zeros(0, dtype=np.int32)]) for label in (0, 1)]
+    return np.stack([np.bincount(x, minlength=WORDS) for x in held]).astype(np.float64)
+
+
+def _ratios(counts: np.ndarray, lent: Lent | None = None) -> np.ndarray:
+    """Log ratio of good over bad per word bucket."""
+    if lent is not None:
+        counts = counts + min(1.0, LENT * counts.sum() / max(lent.words.sum(), 1.0)) * lent.words
+    counts = counts + 1
     counts /= counts.sum(axis=1, keepdims=True)
     return np.log(counts[1] / counts[0]).astype(np.float32)
 
 
-def co_train(words: list[np.ndarray], page: np.ndarray, y: np.ndarray, aside: np.ndarray, stands_for: np.ndarray) -> CoTrained:
-    """Train both views; ``y`` is 1, 0 or -1 for unlabelled, ``aside`` marks labelled ones kept for calibration.
+def sure_bounds(margins: np.ndarray, y: np.ndarray, stands_for: np.ndarray, share: float) -> np.ndarray:
+    """Per view, the margins below and above which the surest ``share`` of documents lie, split like the classes."""
+    each = stands_for[y]
+    good = np.average(y, weights=each)
+    bounds = []
+    for column in margins.T:
+        order = np.argsort(column)
+        so_far = np.cumsum(each[order]) / each.sum()
+        low, high = np.searchsorted(so_far, [share * (1 - good), 1 - share * good])
+        bounds.append((column[order[low]], column[order[min(high, len(order) - 1)]]))
+    return np.array(bounds)
 
-    A document of class 0 or 1 counts as ``stands_for`` documents of its class in
-    the share of good ones and in the calibration, so that both fit all labels, not the sample.
-    """
-    text_y, page_y = np.where(aside, -1, y), np.where(aside, -1, y)
-    model = CoTrained(np.zeros(WORDS, dtype=np.float32), np.zeros(page.shape[1] + 1), np.array([1.0, 1.0, 0.0]))
-    if len(set(text_y.tolist()) - {-1}) < 2:
-        return model
-    pool = np.flatnonzero(y == -1)
-    good = np.average(y[y >= 0], weights=stands_for[y[y >= 0]])
-    for round_ in range(ROUNDS + 1):
-        known = np.flatnonzero(text_y >= 0)
-        model.ratios = _ratios([words[i] for i in known], text_y[known])
-        known = np.flatnonzero(page_y >= 0)
-        model.page = _logistic(page[known], page_y[known])
-        if round_ == ROUNDS or not len(pool):
-            break
-        margins = model.margins([words[i] for i in pool], page[pool])
-        for own, other in ((0, page_y), (1, text_y)):
-            free = np.flatnonzero(other[pool] == -1)
-            ranked = free[np.argsort(margins[free, own], kind="stable")]
-            n = int(SHARE * len(pool))
-            low, high = int(n * (1 - good)), int(n * good)
-            other[pool[ranked[:low]]] = 0
-            other[pool[ranked[len(ranked) - high:]]] = 1
-    held = np.flatnonzero(aside & (y >= 0))
-    if len(set(y[held].tolist())) == 2:
-        each = stands_for[y[held]]
-        model.joint = _logistic(model.margins([words[i] for i in held], page[held]), y[held], ridge=1e-2, each=each / each.mean())
-    return model
+
+def _sure(margins: np.ndarray, low: float, high: float) -> np.ndarray:
+    return np.where(margins > high, 1, np.where(margins < low, 0, -1))
 
 
 _COLUMNS = ["text", "lang", "source", "n_chars"]
@@ -134,10 +157,35 @@ def _described(documents: DataFrame) -> DataFrame:
                             F.col("n_chars").cast("long"))
 
 
-def fit_quality(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE, pool: int = POOL) -> CoTrained:
-    """Fit on at most ``sample`` labelled documents per class (``labels``: ``doc_id, quality``) and ``pool`` others.
+def lend_labels(documents: DataFrame, model: CoTrained, bounds: np.ndarray) -> Lent:
+    """Go over all documents and sum up what each view's surest ones hold for the other view."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+    width = _PAGE + 1
 
-    The share of good documents is that of all ``labels``.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(2 * WORDS + 1 + width + width ** 2)
+        for batch in batches:
+            words, page = views(*batch.columns)
+            by_text, by_page = (_sure(x, *b) for x, b in zip(shared.value.margins(words, page).T, bounds))
+            taught = by_text >= 0
+            slope, curve = _slope(_with_constant(page[taught]), by_text[taught], shared.value.page)
+            sums += np.concatenate([_word_counts(words, by_page).ravel(), [taught.sum()], slope, curve.ravel()])
+        at = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(sums[at])], names=["at", "sum"])
+
+    parts = _described(documents).select(*_COLUMNS).mapInArrow(run, "at long, sum double")
+    found = parts.groupBy("at").agg(F.sum("sum").alias("sum")).toPandas()
+    sums = np.zeros(2 * WORDS + 1 + width + width ** 2)
+    sums[found["at"]] = found["sum"]
+    words, pages, slope, curve = np.split(sums, np.cumsum([2 * WORDS, 1, width]))
+    return Lent(words.reshape(2, WORDS), pages[0], slope, curve.reshape(width, width), model.page)
+
+
+def fit_quality(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> CoTrained:
+    """Fit on at most ``sample`` labelled documents per class (``labels``: ``doc_id, quality``) and on all documents without labels.
+
+    A sampled document stands for all labelled ones of its class, so the share of good
+    documents is that of all ``labels``.  Labelled documents also take part as unlabelled ones.  Without both classes every score is 0.5.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,20 +197,28 @@ def fit_quality(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE, p
     place = F.xxhash64(F.lit("quality"), "doc_id")
     known = labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("int").alias("y")).distinct()
     counts = known.agg(F.count_if(F.col("y") == 0), F.count_if(F.col("y") == 1)).first()
-    others = documents.select("doc_id").join(labels.select("doc_id"), "doc_id", "left_anti").select(
-        "doc_id", F.lit(-1).alias("y"))
-    picked = None
-    for rows, n in ((known.where("y = 1"), sample), (known.where("y = 0"), sample), (others, pool)):
-        part = rows.orderBy(place, "doc_id").limit(n)
-        picked = part if picked is None else picked.union(part)
-    aside = (F.col("y") >= 0) & (F.pmod(F.xxhash64(F.lit("aside"), "doc_id"), F.lit(3)) == 0)
+    picked = known.where("y = 1").orderBy(place, "doc_id").limit(sample).union(known.where("y = 0").orderBy(place, "doc_id").limit(sample))
+    aside = F.pmod(F.xxhash64(F.lit("aside"), "doc_id"), F.lit(3)) == 0
     rows = _described(documents).join(F.broadcast(picked), "doc_id").select(*_COLUMNS, "y", aside.alias("aside"))
     got = rows.mapInArrow(run, "words binary, page binary, y int, aside boolean").toPandas().sort_values(
         ["words", "page", "y"], ignore_index=True)
     words = [np.frombuffer(x, dtype=np.int32) for x in got["words"]]
     page = np.frombuffer(b"".join(got["page"]), dtype=np.float32).reshape(-1, _PAGE)
-    return co_train(words, page, got["y"].to_numpy(dtype=np.int64), got["aside"].to_numpy(dtype=bool),
-                    np.maximum(1, np.array(counts) / sample))
+    y, aside = got["y"].to_numpy(dtype=np.int64), got["aside"].to_numpy(dtype=bool)
+    stands_for = np.maximum(1, np.array(counts) / sample)
+    model = CoTrained(np.zeros(WORDS, dtype=np.float32), np.zeros(_PAGE + 1), np.array([1.0, 1.0, 0.0]))
+    if len(set(y[~aside])) < 2 or len(set(y[aside])) < 2:
+        return model
+    counts = _word_counts(words, np.where(aside, -1, y))
+    model.ratios, model.page = _ratios(counts), _logistic(page[~aside], y[~aside])
+    held = [words[i] for i in np.flatnonzero(aside)], page[aside]
+    for round_ in range(ROUNDS):
+        bounds = sure_bounds(model.margins(*held), y[aside], stands_for, SHARE * (round_ + 1))
+        lent = lend_labels(documents, model, bounds)
+        model.ratios, model.page = _ratios(counts, lent), _logistic(page[~aside], y[~aside], lent=lent)
+    each = stands_for[y[aside]]
+    model.joint = _logistic(model.margins(*held), y[aside], ridge=1e-2, each=each / each.mean())
+    return model
 
 
 def score_quality(documents: DataFrame, model: CoTrained) -> DataFrame:

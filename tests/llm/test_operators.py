@@ -1,6 +1,7 @@
 """Training-data operators against plain versions, on small rows that include odd ones. All texts are made up."""
 
 import hashlib
+import math
 import re
 import zlib
 from collections import Counter
@@ -13,7 +14,7 @@ from postlab.llm import cotraining, mixing, packing, quality, repeated_passages,
 from postlab.llm.near_duplicates import near_duplicates
 from postlab.llm.repeated_passages import remove_repeats
 from postlab.llm.similar_vectors import similar_vectors
-from postlab.llm.tool_calls import format_tool_calls
+from postlab.llm.tool_calls import call_depths, format_tool_calls
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 #: The last columns carry names that operators use inside or return.
@@ -60,6 +61,21 @@ def test_communication_matrix_keeps_both_sums_and_its_mean():
     assert sorted(sharding.permute(np.arange(1000), 1000, 9)) == list(range(1000))
 
 
+@pytest.mark.parametrize("good, bad, picks", [(7, 5, 6), (3, 40, 10), (30, 2, 31), (0, 9, 4), (9, 0, 4), (600, 500, 300)])
+def test_draws_beyond_numpys_population_follow_the_same_law(monkeypatch, good, bad, picks):
+    monkeypatch.setattr(sharding, "NUMPY_POPULATION", 0)
+    rng, n = np.random.default_rng(6), 20_000
+    drawn = Counter(sharding._draw(rng, good, bad, picks) for _ in range(n))
+    for k in range(-1, picks + 2):
+        share = math.comb(good, k) * math.comb(bad, picks - k) / math.comb(good + bad, picks) if 0 <= k <= picks else 0.0
+        assert abs(drawn[k] / n - share) <= 5 * math.sqrt(share * (1 - share) / n)
+
+
+def test_draws_from_very_large_populations():
+    drawn = [sharding._draw(np.random.default_rng(i), 4 * 10**11, 6 * 10**11, 10**8) for i in range(300)]
+    assert abs(np.mean(drawn) - 4e7) < 5 * 4899 / math.sqrt(300) and 4300 < np.std(drawn) < 5500
+
+
 def plain_counts(text):
     words, lines, seen = WORD.findall(text or ""), 0, set()
     windows = Counter(zip(words, words[1:], words[2:]))
@@ -255,6 +271,21 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert got["result", "zz"]["problem"] == "result without call"
 
 
+def test_depths_match_a_plain_order(spark):
+    rng = np.random.default_rng(12)
+    needs = {i: sorted({int(x) for x in rng.integers(0, i + 1, int(rng.integers(0, 4)))} - {i}) for i in range(40)}
+    needs |= {100: [101], 101: [100], 102: [101], 103: [999], 104: [3, 103], 105: [105]}
+
+    def depth(i, above=()):
+        if i in above or i not in needs:
+            return None
+        below = [depth(x, (*above, i)) for x in needs[i]]
+        return None if None in below else 1 + max(below, default=-1)
+
+    got = call_depths(spark.createDataFrame([(str(i), [str(x) for x in n]) for i, n in needs.items()], "key string, needs array<string>"))
+    assert {int(r["key"]): r["depth"] for r in got.collect()} == {i: depth(i) for i in needs if depth(i) is not None}
+
+
 def test_empty_tables_give_empty_results(documents, labels):
     none = documents.where("doc_id < 0")
     for out in (sharding.shuffle_into_shards(none, 3), quality.quality_rules(none, labels.select("doc_id")), near_duplicates(none),
