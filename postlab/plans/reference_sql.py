@@ -648,7 +648,43 @@ SELECT model_id, n_rows, n_correct, n_correct / n_rows AS accuracy, roc_auc,
 FROM c JOIN a USING (model_id) JOIN cm USING (model_id)
 """
 
+LABEL_NOISE_BY_TEXT = f"""WITH {_scored('tweets', CLEAN + ' AND target IN (0, 4)')},
+n AS (SELECT {_NORM.format(x='text')} AS norm, target, {_with_code()} <> target AS wrong FROM scored)
+SELECT norm, count(*) FILTER (WHERE target = 0) AS n_negative, count(*) FILTER (WHERE target = 4) AS n_positive,
+       count(*) FILTER (WHERE target = 0 AND wrong) AS n_negative_contradicted,
+       count(*) FILTER (WHERE target = 4 AND wrong) AS n_positive_contradicted
+FROM n WHERE norm <> '' GROUP BY norm HAVING count(*) >= 2 AND count(*) FILTER (WHERE wrong) > 0
+"""
+
+_UNLABELLED = f"""(SELECT text, min(ids) AS ids, 0 AS target FROM incoming_tweets
+  WHERE ids IS NOT NULL AND "user" IS NOT NULL AND text IS NOT NULL AND NOT regexp_full_match(text, '{_WSX}*')
+    AND ids NOT IN (SELECT ids FROM tweets WHERE ids IS NOT NULL AND target IS NOT NULL
+                    UNION ALL SELECT ids FROM incoming_tweets WHERE ids IS NOT NULL AND target IS NOT NULL)
+  GROUP BY text)"""
+
+LABELLING_QUEUE = f"""WITH {_scored(_UNLABELLED, 'true')}
+SELECT (row_number() OVER (ORDER BY round(abs(probability - (SELECT threshold FROM m)), 9), ids, text))::INTEGER AS rank, ids, text, probability
+FROM scored QUALIFY rank <= 1000
+"""
+
+EXPLAIN_SENTIMENT_CHANGE = f"""WITH {_MODEL},
+p AS (SELECT ids, text, CAST(min(arrived_at) AS DATE) AS day FROM incoming_tweets
+      WHERE ids IS NOT NULL AND "user" IS NOT NULL AND text IS NOT NULL GROUP BY ids, text),
+d AS (SELECT day, count(*) AS n, lag(day) OVER (ORDER BY day) AS before FROM p GROUP BY day),
+t AS (SELECT day, term, sum(idf * coefficient * CASE WHEN (SELECT label_order[2] FROM m) = '0' THEN -1 ELSE 1 END) AS part
+      FROM (SELECT day, unnest({_tokens('text')}) AS term FROM p) JOIN mt USING (term) GROUP BY ALL),
+s AS (SELECT day, term, part / n AS mean FROM t JOIN d USING (day)),
+e AS (SELECT d.day, term, sum(CASE WHEN s.day = d.day THEN mean ELSE -mean END) AS effect
+      FROM d JOIN s ON s.day IN (d.day, d.before) WHERE d.before IS NOT NULL GROUP BY ALL),
+c AS (SELECT day, sum(effect) AS score_change FROM e GROUP BY day)
+SELECT day, (row_number() OVER (PARTITION BY day ORDER BY round(abs(effect), 9) DESC, term))::INTEGER AS rank, term, effect, score_change
+FROM e JOIN c USING (day) WHERE round(abs(effect), 9) > 0 QUALIFY rank <= 10
+"""
+
 ALL = {
+    "label_noise_by_text": LABEL_NOISE_BY_TEXT,
+    "labelling_queue": LABELLING_QUEUE,
+    "explain_sentiment_change": EXPLAIN_SENTIMENT_CHANGE,
     "daily_refresh": DAILY_REFRESH,
     "promote_model": PROMOTE_MODEL,
     "leak_free_split": LEAK_FREE_SPLIT,

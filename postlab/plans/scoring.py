@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postlab.functions.text import tokens
+from postlab.functions.text import is_blank, normalised_text, tokens
 from postlab.functions.times import utc_date
 from postlab.operators import metrics
 from postlab.operators import model as M
@@ -314,3 +314,60 @@ def label_noise_by_user(spark: SparkSession, base: str, k: int = 100) -> DataFra
         F.row_number().over(rank).cast("int").alias("rank"), "user", "n_labelled", "n_disagree",
         (F.col("n_disagree") / F.col("n_labelled")).alias("disagree_share"),
     )
+
+
+def label_noise_by_text(spark: SparkSession, base: str) -> DataFrame:
+    """Texts whose copies in the labelled corpus carry a code that the saved model contradicts.
+
+    Copies are told by their text in lower case with single blanks; each is
+    scored on its own text.  Only texts held by two rows or more are listed.
+    """
+    wrong = F.col("predicted_target") != F.col("target")
+    rows = scored_corpus(spark, base, labelled_only=False).where("target IN (0, 4)").withColumn("norm", normalised_text("text"))
+    per = rows.where("norm <> ''").groupBy("norm").agg(
+        F.count_if(F.col("target") == 0).alias("n_negative"), F.count_if(F.col("target") == 4).alias("n_positive"),
+        F.count_if((F.col("target") == 0) & wrong).alias("n_negative_contradicted"),
+        F.count_if((F.col("target") == 4) & wrong).alias("n_positive_contradicted"))
+    return per.where("n_negative + n_positive >= 2 AND n_negative_contradicted + n_positive_contradicted > 0")
+
+
+def labelling_queue(spark: SparkSession, base: str, k: int = 1000) -> DataFrame:
+    """The ``k`` unlabelled texts of the feed whose probability lies nearest to the model's threshold.
+
+    A post with a code on any row of the feed or the corpus is not asked for
+    again.  Equal texts stand in the queue once, under their smallest id.
+    """
+    model = saved_model(spark, base)
+    feed = tables.incoming(spark, base)
+    known = tables.tweets(spark, base).select("ids", "target").unionByName(feed.select("ids", "target")).where("target IS NOT NULL")
+    posts = _not_null(feed, ["ids", "user", "text"]).where(~is_blank("text")).join(known.select("ids").distinct(), "ids", "left_anti")
+    scored = M.score(posts.groupBy("text").agg(F.min("ids").alias("ids")), model).withColumn(
+        "unsure", F.round(F.abs(F.col("probability") - model.threshold), 9))
+    order = [F.col("unsure"), F.col("ids"), F.col("text")]
+    return scored.orderBy(*order).limit(k).select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "ids", "text", "probability")
+
+
+def explain_sentiment_change(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """Per day of the feed, the ``k`` terms that moved the mean score most since the last earlier day with posts.
+
+    A term's occurrences over the number of posts, times its weight, are its part
+    in a day's mean score.  They count for their day and against the next one, so
+    one sum per day and term gives all effects, also of terms that are gone.
+    """
+    model = saved_model(spark, base)
+    posts = _not_null(tables.incoming(spark, base), ["ids", "user", "text"]).groupBy("ids", "text").agg(
+        utc_date(F.min("arrived_at")).alias("day"))
+    days = posts.groupBy("day").agg(F.count(F.lit(1)).alias("n")).select(
+        "day", "n", F.lead("day").over(Window.orderBy("day")).alias("next"), (F.row_number().over(Window.orderBy("day")) == 1).alias("first"))
+    weight = F.col("idf") * F.col("coefficient") * (-1.0 if model.label_order[1] == "0" else 1.0)
+    parts = posts.select("day", F.explode(tokens("text")).alias("term")).groupBy("day", "term").agg(F.count(F.lit(1)).alias("times"))
+    parts = parts.join(model.term_table(spark), "term").join(days, "day").withColumn("part", weight * F.col("times") / F.col("n"))
+    both = F.array(F.struct(F.when(~F.col("first"), F.col("day")).alias("day"), F.col("part").alias("part")),
+                   F.struct(F.col("next").alias("day"), (-F.col("part")).alias("part")))
+    effects = parts.select("term", F.inline(both)).where("day IS NOT NULL").groupBy("day", "term").agg(F.sum("part").alias("effect"))
+    change = effects.groupBy("day").agg(F.sum("effect").alias("score_change"))
+    size = F.round(F.abs("effect"), 9)
+    rank = F.row_number().over(Window.partitionBy("day").orderBy(size.desc(), F.col("term")))
+    return effects.where(size > 0).withColumn("rank", rank.cast("int")).where(F.col("rank") <= k).join(change, "day").select(
+        "day", "rank", "term", "effect", "score_change")
