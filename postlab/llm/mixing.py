@@ -140,7 +140,8 @@ def repeat_documents(documents: DataFrame) -> DataFrame:
 
     A block may end inside a document; the last copy then counts if the mix
     takes at least half of it.  Documents without words are not repeated and
-    stay once.  Columns are those of ``documents``.
+    stay once.  Rows that share a ``doc_id`` are all repeated as often as the one
+    taken most.  Columns are those of ``documents``.
     """
     mixed = mix_sources(documents).select("doc_id", "size", "taken").distinct()
     times = F.when(F.col("size") == 0, F.lit(1)).otherwise(F.round(F.col("taken") / F.col("size"))).cast("int")

@@ -20,7 +20,7 @@ from postlab.llm.staging import shuffle_partitions, stage
 NUMPY_POPULATION = 10**9
 
 #: Rows of a shard that one task receives and orders.
-BLOCK_ROWS = 100_000
+BLOCK_ROWS = 10_000
 
 
 def shard_sizes(rows: int, shards: int) -> np.ndarray:

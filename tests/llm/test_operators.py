@@ -288,6 +288,10 @@ def test_depths_match_a_plain_order(spark):
 
 def test_empty_tables_give_empty_results(documents, labels):
     none = documents.where("doc_id < 0")
+    vectors = documents.sparkSession.createDataFrame([], "vec_id long, embedding array<float>, label int")
+    messages = documents.sparkSession.createDataFrame(
+        [], "conv_id long, turn long, role string, text string, call_id string, tool string, arguments string, needs array<string>")
+    assert similar_vectors(vectors).count() == format_tool_calls(messages, {"find": {"a": ("STRING", True)}}).count() == 0
     for out in (sharding.shuffle_into_shards(none, 3), quality.quality_rules(none, labels.select("doc_id")), near_duplicates(none),
                 remove_repeats(none), packing.pack_documents(none, 64), mixing.mix_sources(none), mixing.repeat_documents(none),
                 toxicity.score_toxicity(none, toxicity.fit_toxicity(none, labels)),
