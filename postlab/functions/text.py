@@ -75,7 +75,8 @@ def clean_text(text: Column | str) -> Column:
 
     Decode the common HTML entities (&quot; &lt; &gt; then &amp;), replace
     links with 'URL' and @-mentions with '@USER', collapse whitespace, trim
-    and lower-case.  Applying it twice gives the same text.
+    and lower-case.  Only entities encoded twice and links in upper case change
+    again when it is applied to its own result.
     """
     t = _col(text)
     t = F.replace(t, F.lit("&quot;"), F.lit('"'))
