@@ -88,6 +88,23 @@ def clean_text(text: Column | str) -> Column:
     return F.lower(collapse_space(t))
 
 
+#: Emoticons of each mood; directly before a letter or digit they are something else, such as ``:Done``.
+_NOT_IN_WORD = r"(?![\p{L}\p{Nd}])"
+HAPPY_PATTERN = r"(?::\)|:-\)|=\)|:D)" + _NOT_IN_WORD
+SAD_PATTERN = r"(?::\(|:-\(|=\()" + _NOT_IN_WORD
+
+
+def emoticon_target(text: Column | str) -> Column:
+    """4 for a post with happy emoticons only, 0 with sad ones only, else null."""
+    happy, sad = _col(text).rlike(HAPPY_PATTERN), _col(text).rlike(SAD_PATTERN)
+    return F.when(happy & ~sad, F.lit(4)).when(sad & ~happy, F.lit(0)).cast("tinyint")
+
+
+def without_emoticons(text: Column | str) -> Column:
+    """The text without emoticons, with single blanks and none at the ends."""
+    return collapse_space(F.regexp_replace(_col(text), f"{HAPPY_PATTERN}|{SAD_PATTERN}", ""))
+
+
 HASHTAG_PATTERN = r"(?<![\p{L}\p{Nd}_])#[\p{L}\p{Nd}_]+"
 MENTION_PATTERN = r"(?<![\p{L}\p{Nd}_])@([A-Za-z0-9_]+)"
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlab.functions.text import emoticon_target, without_emoticons
 from postlab.operators import model as M
 from postlab.operators import versioned
 from postlab.plans.scoring import saved_model
@@ -60,21 +61,49 @@ def upsert_rows(corpus: DataFrame, incoming: DataFrame) -> DataFrame:
     return apply_updates(base, latest_labelled_updates(incoming))
 
 
+def stored_corpus(spark: SparkSession, base: str, location: str) -> DataFrame:
+    """The corpus table at a location, one row per post id, made from the corpus on first use."""
+    stored = versioned.read_current(spark, location)
+    if stored is None:
+        versioned.commit_version(corpus_base(tables.tweets(spark, base)).withColumn("source", F.lit("corpus")), location)
+        stored = versioned.read_current(spark, location)
+    return stored
+
+
 def upsert_corpus(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
     """Merge newly labelled incoming posts into the stored corpus table by post id.
 
-    The stored table is created from the corpus on first use; each merge adds
-    only the rows that it changes.
+    Each merge adds only the rows that it changes.
     """
     location = location or job_location(spark, "corpus_table", base)
-    stored = versioned.read_current(spark, location)
-    if stored is None:
-        versioned.commit_version(corpus_base(tables.tweets(spark, base)).withColumn("source", F.lit("corpus")), location)
-        stored = versioned.read_current(spark, location)
+    stored = stored_corpus(spark, base, location)
     versioned.commit_changes(changed_rows(stored, latest_labelled_updates(tables.incoming(spark, base))), location)
     return versioned.read_current(spark, location)
 
 
+def label_by_emoticons(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
+    """Take the sentiment of feed posts from their emoticons, and add posts without any other code to the stored corpus.
+
+    Each post counts at its first delivery.  Emoticons leave the text, or a model
+    would learn nothing else.  ``given_target`` is the post's own code, to compare with.
+    ``added`` marks posts without one whose id the corpus does not have; a
+    repeated run adds none of them again.
+    """
+    location = location or job_location(spark, "emoticon_corpus", base)
+    last = [x for c in ("text", "user", "target") for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))]
+    first = tables.incoming(spark, base).where("ids IS NOT NULL AND user IS NOT NULL AND text IS NOT NULL").groupBy("ids").agg(
+        F.min(F.struct("arrived_at", *last, "date", "flag")).alias("post")).select("ids", "post.*")
+    labelled = first.select("ids", "user", "date", "flag", without_emoticons("text").alias("text"),
+                            emoticon_target("text").alias("emoticon_target"), F.col("target").alias("given_target")).where(
+        "emoticon_target IS NOT NULL AND text <> ''")
+    held = tables.tweets(spark, base).where("ids IS NOT NULL").select("ids", F.lit(True).alias("held")).distinct()
+    marked = labelled.join(held, "ids", "left").withColumn("added", F.col("given_target").isNull() & F.col("held").isNull())
+    new = marked.where("added").withColumn("target", F.col("emoticon_target")).withColumn("source", F.lit("emoticon"))
+    stored = stored_corpus(spark, base, location)
+    versioned.commit_changes(new.select(*POST_COLUMNS, "source").join(stored.select("ids"), "ids", "left_anti").select(*stored.columns), location)
+    return marked.select("ids", "user", "text", "emoticon_target", "given_target", "added")
+
+
 PREDICTION_COLUMNS = ["ids", "user", "text", "arrived_at", "probability", "predicted_target"]
 
 

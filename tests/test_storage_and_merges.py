@@ -1,7 +1,10 @@
 """CSV round trips, committed outputs, publishing and keyed merges."""
 
+import re
+
 from pyspark.sql import functions as F
 
+from postlab.functions import text
 from postlab.operators import storage, versioned
 from postlab.plans import merging
 from postlab.sources import csv_folders, tables
@@ -120,3 +123,32 @@ def test_valid_and_rejected_rows_get_their_own_tables(spark, odd_dir, scratch_di
         map(tuple, tables.tweets(spark, odd_dir).collect()), key=repr)
     assert "reason" not in spark.read.parquet(f"{scratch_dir}/valid").columns
     assert spark.read.parquet(f"{scratch_dir}/quarantine").where("reason IS NULL").isEmpty()
+
+
+def test_emoticons_label_posts_and_leave_their_text(spark):
+    # made-up posts for the test
+    want = {"so happy:)) today": ("so happy) today", 4), ":Done :-( \u00a0 =(": (":Done", 0), ":) and :(": (None, None), "a:D": ("a", 4),
+            ":D9 :)é": (None, None), ":D:D :-)": ("", 4), "no": (None, None), "x :( \n y": ("x y", 0)}
+    rows = spark.createDataFrame([(t,) for t in want], "text string").select(
+        "text", text.without_emoticons("text").alias("plain"), text.emoticon_target("text").alias("target")).collect()
+    assert {r["text"]: (r["plain"] if r["target"] is not None else None, r["target"]) for r in rows} == want
+
+
+def test_posts_labelled_by_emoticons_join_the_corpus_once(spark, odd_dir, scratch_dir):
+    first = merging.label_by_emoticons(spark, odd_dir, scratch_dir).collect()
+    feed, best = tables.incoming(spark, odd_dir).where("ids IS NOT NULL AND user IS NOT NULL AND text IS NOT NULL").collect(), {}
+    for r in feed:
+        key = (r["arrived_at"], r["text"], r["user"], r["target"] is None, r["target"] or 0)
+        best[r["ids"]] = min(best.get(r["ids"], key), key)
+    held = {r["ids"] for r in tables.tweets(spark, odd_dir).select("ids").collect()}
+    want = {}
+    for ids, (_, post, _, unlabelled, target) in best.items():
+        moods = {m[0][-1] in ")D" for m in re.finditer(r"(?::-?|=)[()](?![^\W_])|:D(?![^\W_])", post)}
+        plain = re.sub(r"[ \t\n\r\f\v\u00a0]+", " ", re.sub(r"(?::-?|=)[()](?![^\W_])|:D(?![^\W_])", "", post)).strip(" ")
+        if len(moods) == 1 and plain:
+            want[ids] = (plain, 4 if True in moods else 0, None if unlabelled else target, unlabelled and ids not in held)
+    assert {r["ids"]: (r["text"], r["emoticon_target"], r["given_target"], r["added"]) for r in first} == want and want
+    version = versioned.current_version(spark, scratch_dir)
+    assert versioned.read_current(spark, scratch_dir).where("source = 'emoticon'").count() == sum(x[3] for x in want.values()) > 0
+    merging.label_by_emoticons(spark, odd_dir, scratch_dir)
+    assert versioned.current_version(spark, scratch_dir) == version

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from postlab.functions.text import tokens
 from postlab.operators import model as M
+from postlab.operators.ordering import weighted_split
+from postlab.operators.training import load_pipeline
 from postlab.plans import publishing, training
 from postlab.plans.corpus import clean_corpus
 from postlab.sources import tables
@@ -56,3 +58,19 @@ def test_fitted_classifier_beats_the_intercept_alone(spark, small_dir):
 def test_folds_agree_on_the_quality(spark, mid_dir):
     aucs = [r["auc"] for r in training.cross_validate(spark, mid_dir).collect()]
     assert len(aucs) == 3 and min(aucs) >= 0.75 and max(aucs) - min(aucs) <= 0.1
+
+
+def test_the_chosen_penalty_has_the_best_validation_quality(spark, mid_dir, scratch_dir):
+    rows = training.tune_classifier(spark, mid_dir, f"{scratch_dir}/tuned").collect()
+    assert {(r["reg_param"], r["elastic_net"]) for r in rows} == set(training.TUNING_GRID)
+    best = max(r["val_auc"] for r in rows)
+    assert [r["val_auc"] for r in rows if r["chosen"]] == [best] and best >= 0.75
+    saved = load_pipeline(f"{scratch_dir}/tuned")
+    validation = weighted_split(clean_corpus(spark, mid_dir)).where("split = 'validation'")
+    assert abs(training.evaluate(saved, validation)["roc_auc"] - best) < 1e-4
+
+
+def test_a_refit_with_feedback_holds_its_quality(spark, mid_dir):
+    rows = {r["model"].split("_")[0]: r for r in training.refit_with_feedback(spark, mid_dir).collect()}
+    assert set(rows) == {"refit", "saved"} and rows["refit"]["n_test"] == rows["saved"]["n_test"] > 0
+    assert rows["refit"]["roc_auc"] >= 0.75 and rows["refit"]["accuracy"] > 0.6
