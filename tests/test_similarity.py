@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+from pathlib import Path
 
 from postlab.operators.similarity import near_duplicate_pairs
 
@@ -48,3 +49,16 @@ def test_near_duplicates_recall_and_exactness(spark):
     high = {k for k, j in want.items() if j >= 0.9}
     assert high
     assert len(high & set(got)) >= 0.95 * len(high)
+
+
+def test_only_sets_with_a_possible_partner_are_kept_between_steps(spark, scratch_dir):
+    # made-up texts for the test: no two of them share a word
+    df = spark.range(3000).selectExpr("concat_ws(' ', transform(sequence(1, 12), i -> concat('w', id, '_', i))) AS text")
+    before = spark.sparkContext.getCheckpointDir()
+    spark.sparkContext.setCheckpointDir(scratch_dir)
+    try:
+        assert near_duplicate_pairs(df).count() == 0
+    finally:
+        spark.sparkContext.setCheckpointDir(before)
+    kept = sum(path.stat().st_size for path in Path(scratch_dir).rglob("part-*"))
+    assert kept < 3000
