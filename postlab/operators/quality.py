@@ -61,13 +61,29 @@ def dedupe_by_id(df: DataFrame) -> DataFrame:
     return best.select(*[F.col("best.row").getField(c).alias(c) for c in POST_COLUMNS])
 
 
-def repeated_texts(df: DataFrame) -> DataFrame:
-    """Groups of posts whose text is the same after light normalisation."""
+def rows_of_repeated_texts(df: DataFrame) -> DataFrame:
+    """``norm, ids, user, target`` of the posts whose normalised text occurs more than once.
+
+    Texts are told apart by a 64-bit hash, so a text that occurs once may stay in rare cases.
+    """
     norm = normalised_text(strip_retweet_prefix(F.col("text")))
-    return (
+    rows = (
         df.where(F.col("text").isNotNull())
-        .withColumn("norm", norm)
+        .select(norm.alias("norm"), "ids", "user", "target")
         .where(F.col("norm") != "")
+        .withColumn("key", F.xxhash64("norm"))
+    )
+    repeated = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
+    return rows.join(repeated, "key", "left_semi").drop("key")
+
+
+def repeated_texts(df: DataFrame) -> DataFrame:
+    """Groups of posts whose text is the same after light normalisation.
+
+    Counting distinct values takes memory for every row, so posts with a text of their own are left out before.
+    """
+    return (
+        rows_of_repeated_texts(df)
         .groupBy("norm")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),

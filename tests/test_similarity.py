@@ -5,6 +5,7 @@ import random
 import re
 from pathlib import Path
 
+from postlab.operators.quality import repeated_texts, rows_of_repeated_texts
 from postlab.operators.similarity import near_duplicate_pairs
 
 
@@ -62,3 +63,12 @@ def test_only_sets_with_a_possible_partner_are_kept_between_steps(spark, scratch
         spark.sparkContext.setCheckpointDir(before)
     kept = sum(path.stat().st_size for path in Path(scratch_dir).rglob("part-*"))
     assert kept < 3000
+
+
+def test_distinct_values_are_counted_for_repeated_texts_only(spark):
+    # made-up posts for the test: two with the same text, 999 with a text of their own
+    posts = spark.range(1000).selectExpr(
+        "0 AS target", "id AS ids", "concat('u', id) AS user", "if(id < 2, repeat('Same ', id + 1), concat('text ', id)) AS text",
+    ).union(spark.createDataFrame([(4, 5000, "u1", "RT @u0: same")], "target int, ids long, user string, text string"))
+    assert sorted(r["ids"] for r in rows_of_repeated_texts(posts).collect()) == [0, 5000]
+    assert [tuple(r) for r in repeated_texts(posts).collect()] == [("same", 2, 2, 2, 2)]
