@@ -245,10 +245,17 @@ def one_in_ten(spark):
 
 def test_toxicity_scores_follow_all_labels_when_the_sample_is_full(one_in_ten):
     made, marks = one_in_ten
-    row = toxicity.score_toxicity(made, toxicity.fit_toxicity(made, marks, sample=150)).first()
+    row = toxicity.score_toxicity(made, toxicity.fit_toxicity(made, marks, per_task=150)).first()
     assert 0.05 < row["score"] < 0.2
 
 
+def test_toxicity_learns_words_from_all_labelled_texts(spark):
+    # made-up texts: each of 750 words is in twelve of them
+    made = spark.range(9000).selectExpr("id as doc_id", "concat('word', id div 12) as text", "'en' as lang")
+    model = toxicity.fit_toxicity(made, made.selectExpr("doc_id", "int(doc_id % 2) as toxic"))
+    assert np.count_nonzero(model.rows) == 750
+
+
 def test_quality_scores_follow_all_labels_when_the_sample_is_full(one_in_ten):
     made, marks = one_in_ten
     row = cotraining.score_quality(made, cotraining.fit_quality(made, marks, sample=150)).first()
