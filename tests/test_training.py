@@ -144,3 +144,12 @@ def test_exports_and_saves_of_models_too_large_for_memory(spark, small_dir, scra
     monkeypatch.setattr(M, "MAX_VOCABULARY", 100)
     assert exported("joined") == want
     assert training.to_text_model(model_store.to_pipeline(spark, scoring.saved_model(spark, small_dir))).terms == whole.terms
+
+
+def test_a_fit_has_no_more_tasks_than_slots_for_few_rows(spark):
+    class Partitions:
+        def fit(self, rows):
+            return rows.rdd.getNumPartitions()
+
+    slots = spark.sparkContext.defaultParallelism
+    assert training.fit_classifier(Partitions(), spark.range(0, 1000, 1, 10 * slots), 1000) == slots
