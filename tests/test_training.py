@@ -153,3 +153,15 @@ def test_a_fit_has_no_more_tasks_than_slots_for_few_rows(spark):
 
     slots = spark.sparkContext.defaultParallelism
     assert training.fit_classifier(Partitions(), spark.range(0, 1000, 1, 10 * slots), 1000) == slots
+
+
+def test_iterations_of_a_fit_start_from_written_counts(spark, monkeypatch):
+    fit, files = training.fit_classifier, []
+
+    def seen(classifier, rows, n_rows):
+        files.extend(rows.inputFiles())
+        return fit(classifier, rows, n_rows)
+
+    monkeypatch.setattr(training, "fit_classifier", seen)
+    training.fit_text_model(_docs(spark), maxIter=2)
+    assert files
