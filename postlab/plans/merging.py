@@ -22,11 +22,9 @@ from postlab.sources.tables import POST_COLUMNS
 
 def corpus_base(corpus: DataFrame) -> DataFrame:
     """One corpus row per ids: the smallest (text, user, date, flag, target), nulls last."""
-    key = F.struct(*[x for c in ("text", "user", "date", "flag", "target") for x in (F.col(c).isNull(), F.col(c))])
-    best = corpus.where(F.col("ids").isNotNull()).groupBy("ids").agg(
-        F.min(F.struct(key.alias("k"), F.struct(*POST_COLUMNS).alias("row"))).alias("b")
-    )
-    return best.select(*[F.col("b.row").getField(c).alias(c) for c in POST_COLUMNS])
+    row = F.struct(*[x for c in ("text", "user", "date", "flag", "target") for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))])
+    best = corpus.where(F.col("ids").isNotNull()).groupBy("ids").agg(F.min(row).alias("b"))
+    return best.select(*[F.col(c if c == "ids" else f"b.{c}").alias(c) for c in POST_COLUMNS])
 
 
 def latest_labelled_updates(incoming: DataFrame) -> DataFrame:

@@ -153,6 +153,7 @@ def test_a_fit_has_no_more_tasks_than_slots_for_few_rows(spark):
 
     slots = spark.sparkContext.defaultParallelism
     assert training.fit_classifier(Partitions(), spark.range(0, 1000, 1, 10 * slots), 1000) == slots
+    assert training.fit_classifier(Partitions(), spark.range(0, 1000, 1, 10 * slots), 1_000_000 * slots) == slots
 
 
 def test_iterations_of_a_fit_start_from_written_counts(spark, monkeypatch):
