@@ -256,6 +256,16 @@ def test_toxicity_learns_words_from_all_labelled_texts(spark):
     assert np.count_nonzero(model.rows) == 750
 
 
+def test_labelled_texts_are_shuffled_once(one_in_ten, capsys):
+    made, marks = one_in_ten
+    words = toxicity.labelled_words(made, marks.select("doc_id", "toxic"), 3)
+    capsys.readouterr()
+    words.explain()
+    hashing, before = capsys.readouterr().out.split("MapInArrow")
+    assert "Exchange" not in hashing and 1 <= before.count("Exchange hashpartitioning") <= 2
+    assert words.count() == 2000 and words.rdd.getNumPartitions() == 3
+
+
 def test_quality_scores_follow_all_labels_when_the_sample_is_full(one_in_ten):
     made, marks = one_in_ten
     row = cotraining.score_quality(made, cotraining.fit_quality(made, marks, sample=150)).first()
