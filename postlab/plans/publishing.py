@@ -86,9 +86,9 @@ def nightly_run(spark: SparkSession, base: str, location: str | None = None, n:
 
     location = location or job_location(spark, "nightly", base)
     staged, _ = files.stage_split(tables.tweets(spark, base), f"{location}/corpus", n)
-    staged = staged.persist()
+    staged = ordering.weighted_split(staged).select("part", "split", "target", "ids", "user", "text").persist()
     clean = staged.where("target IS NOT NULL AND ids IS NOT NULL AND user IS NOT NULL AND text IS NOT NULL")
-    pool = ordering.weighted_split(clean.where(F.col("part") == "pool"))
+    pool = clean.where(F.col("part") == "pool")
     incoming = clean.where(F.col("part") == "incoming")
     train = pool.where(F.col("split") == "train")
     reused = False

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postlab.functions.text import tokens
 from postlab.operators import model as M
+from postlab.operators import training as training_operators
 from postlab.operators.ordering import weighted_split
 from postlab.operators.training import load_pipeline
 from postlab.plans import publishing, training
@@ -74,3 +75,12 @@ def test_a_refit_with_feedback_holds_its_quality(spark, mid_dir):
     rows = {r["model"].split("_")[0]: r for r in training.refit_with_feedback(spark, mid_dir).collect()}
     assert set(rows) == {"refit", "saved"} and rows["refit"]["n_test"] == rows["saved"]["n_test"] > 0
     assert rows["refit"]["roc_auc"] >= 0.75 and rows["refit"]["accuracy"] > 0.6
+
+
+def test_nightly_run_keeps_only_the_columns_it_uses(spark, small_dir, scratch_dir, monkeypatch):
+    columns = []
+    fit = training_operators.load_or_fit
+    monkeypatch.setattr(training_operators, "load_or_fit", lambda train, location: columns.extend(train.columns) or fit(train, location))
+    row = publishing.nightly_run(spark, small_dir, scratch_dir, n=50).first()
+    assert row["n_incoming"] == 50 and row["n_train"] > 0
+    assert "text" in columns and not {"date", "flag"} & set(columns)
