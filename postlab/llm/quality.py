rate_documents: drop texts without a trusted document before the shuffle

Symptom: rating documents shuffled more than a full copy of its input, 578 MB for 0.51 GB.
Evidence: every text was moved to meet the list of trusted documents, and two thirds of the texts found no match there.
Fix: the join now uses Spark's Bloom filter, of 8 MB at any data size, which drops most of those texts while they are read. Spark would add it only from 10 GB on.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 725 -> 701 s, shuffle 0.69 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 34 -> 35 s, peak JVM execution memory of a task 34 -> 169 MB; at 6 GB of input CPU 5472 -> 4954 s, shuffle 6.89 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.14 GB, longest task 99 -> 80 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 0.6 GB of input CPU 369 -> 383 s, shuffle 0.20 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.54 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 34 -> 169 MB.

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postlab.session import sql_settings
+
 #: Hash buckets of the two multinomials.
 BUCKETS = 1 << 14
 
@@ -23,6 +25,14 @@ LEAST_RATIO = -0.1
 #: Fewest words, and the largest share of words in repeated windows of three.
 LEAST_WORDS, MOST_REPEATED = 50, 0.5
 
+#: Spark's Bloom filter for joins, also for tables below its usual least size.  It has 8 MB for any
+#: number of trusted documents, works best up to 16 million, and is left out where their table exceeds
+#: 1 GB.  Spark adds it only to joins that it would not broadcast by size.
+JOIN_FILTER = {"spark.sql.autoBroadcastJoinThreshold": "-1"} | {
+    f"spark.sql.optimizer.runtime.bloomFilter.{key}": value for key, value in {
+        "applicationSideScanSizeThreshold": "0", "creationSideThreshold": "1g",
+        "numBits": str(1 << 26), "expectedNumItems": str(1 << 24), "maxNumItems": str(1 << 24)}.items()}
+
 _SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -111,6 +121,7 @@ def log_ratios(documents: DataFrame, trusted: DataFrame) -> Column:
     n-gram of their documents; only ``BUCKETS`` numbers reach the driver.
     """
     # The hash join moves the texts once and does not sort them, which would write them to disk again.
+    # With JOIN_FILTER, texts of most other documents are dropped before they are moved.
     own = documents.join(trusted.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi")
     every = documents.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
     full = every.join(_bucket_counts(documents, "n"), "bucket", "left").join(_bucket_counts(own, "own"), "bucket", "left").select(
@@ -118,7 +129,8 @@ def log_ratios(documents: DataFrame, trusted: DataFrame) -> Column:
     one = full.agg(F.try_divide(F.sum("own"), F.sum("n")).alias("share"), F.array_sort(F.collect_list(F.struct("bucket", "n", "own"))).alias("all"))
     ratio = F.transform("all", lambda x: F.round(F.log(
         (x["own"] + PRIOR * F.col("share")) / (x["n"] + PRIOR) / F.col("share")), 5).cast("string"))
-    numbers = one.select(F.when(F.col("share") > 0, F.array_join(ratio, ","))).first()[0] or ",".join(["0"] * BUCKETS)
+    with sql_settings(documents.sparkSession, JOIN_FILTER):
+        numbers = one.select(F.when(F.col("share") > 0, F.array_join(ratio, ","))).first()[0] or ",".join(["0"] * BUCKETS)
     return F.split(F.lit(numbers), ",").cast("array<double>")
 
 

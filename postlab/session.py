@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -56,3 +58,19 @@ def job_location(spark: SparkSession, job: str, source: str) -> str:
     """A stable location for one job's outputs over one input location."""
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
     return f"{storage_base(spark)}/{job}/{tag}"
+
+
+@contextmanager
+def sql_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Queries that run inside are planned with ``settings``; afterwards the session has its own again."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

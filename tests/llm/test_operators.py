@@ -100,6 +100,29 @@ def test_every_trusted_document_is_counted(spark):
     assert set(spark.range(1).select(quality.log_ratios(made, made)).first()[0]) == {0.0}
 
 
+def test_texts_without_a_trusted_document_are_dropped_before_they_move(spark, tmp_path, monkeypatch):
+    # made-up texts, with missing and repeated identifiers on both sides
+    ids = F.when(F.col("id") % 7 > 0, F.col("id") % 200)
+    spark.range(400).select(ids.alias("doc_id"), F.when(F.col("id") % 5 > 0, F.concat(F.lit("w"), F.col("id") % 9)).alias("text")).write.parquet(f"{tmp_path}/d")
+    spark.range(90).select(F.when(F.col("id") % 8 > 0, F.col("id") % 60).alias("doc_id"), (F.col("id") % 3).alias("quality")).write.parquet(f"{tmp_path}/l")
+    made, trusted = spark.read.parquet(f"{tmp_path}/d"), spark.read.parquet(f"{tmp_path}/l").where("quality = 1").select("doc_id")
+    first, plans = type(made).first, []
+
+    def watched(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return first(df)
+
+    monkeypatch.setattr(type(made), "first", watched)
+    before = dict(spark.conf.getAll)
+    ratios = quality.log_ratios(made, trusted)
+    assert dict(spark.conf.getAll) == before
+    texts = plans[0][plans[0].index("LeftSemi"):]
+    assert "might_contain" in texts[texts.index("Exchange"):]
+    filtered = spark.range(1).select(ratios).first()[0]
+    monkeypatch.setattr(quality, "JOIN_FILTER", {})
+    assert len(set(filtered)) > 2 and filtered == spark.range(1).select(quality.log_ratios(made, trusted)).first()[0]
+
+
 def plain_components(links, nodes):
     parent = {i: i for i in nodes}
     for _ in nodes:
