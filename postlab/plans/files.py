@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlab.functions.hashing import unit_hash
 from postlab.operators import ordering, storage
 from postlab.session import job_location
 from postlab.sources import csv_folders, landed, tables
@@ -128,12 +129,13 @@ def stage_split(corpus: DataFrame, location: str, n: int = 10000, seed: str = "h
     pool_loc, inc_loc = f"{own}/pool", f"{own}/incoming"
     ran = False
     if not (storage.is_committed(spark, pool_loc) and storage.is_committed(spark, inc_loc)):
-        tagged = ordering.holdout_split(corpus, n, seed).persist()
+        kept = corpus.select(*POST_COLUMNS, unit_hash(seed, "ids").alias("_hash")).persist()
+        tagged = ordering.holdout_split(kept, n, seed, "_hash")
         for part, loc in (("pool", pool_loc), ("incoming", inc_loc)):
             storage.mark(spark, loc, "writing")
             csv_folders.write_csv(tagged.where(F.col("part") == part).select(*POST_COLUMNS), f"{loc}/data")
             storage.mark(spark, loc, "complete")
-        tagged.unpersist()
+        kept.unpersist()
         ran = True
     pool = csv_folders.read_post_csv(spark, f"{pool_loc}/data").withColumn("part", F.lit("pool"))
     inc = csv_folders.read_post_csv(spark, f"{inc_loc}/data").withColumn("part", F.lit("incoming"))

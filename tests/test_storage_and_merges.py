@@ -5,7 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from postlab.functions import text
-from postlab.operators import storage, versioned
+from postlab.operators import ordering, storage, versioned
 from postlab.plans import merging
 from postlab.sources import csv_folders, tables
 from postlab.sources.tables import POST_SCHEMA
@@ -44,6 +44,26 @@ def test_corpus_round_trip_and_skip(spark, small_dir, scratch_dir):
     assert not ran_again
 
 
+def test_splitting_a_corpus_computes_each_row_once(spark, scratch_dir):
+    from postlab.plans import files
+
+    # made-up posts: one identifier for a quarter of them, missing values, and every row twice
+    seen = spark.sparkContext.accumulator(0)
+    rows = [(4, i if i % 4 else None, None if i % 9 == 0 else f"d{i % 3}", "Q", f"u{i % 4}", f" text {i}") for i in range(200)] * 2
+
+    def count(text):
+        seen.add(1)
+        return text
+
+    made = spark.createDataFrame(rows, POST_SCHEMA)
+    got, _ = files.stage_split(made.withColumn("text", F.udf(count)("text")), f"{scratch_dir}/once", n=70)
+    assert sorted(map(tuple, got.drop("part").collect()), key=repr) == sorted(rows, key=repr)
+    held = got.where("part = 'incoming'").drop("part").collect()
+    want = ordering.shuffle_rows(made, "holdout").where("position < 70").drop("position").collect()
+    assert sorted(map(tuple, held), key=repr) == sorted(map(tuple, want), key=repr)
+    assert seen.value == len(rows)
+
+
 def test_uncommitted_folder_is_not_trusted(spark, scratch_dir):
     loc = f"{scratch_dir}/load"
     spark.range(3).write.parquet(f"{loc}/data")
