@@ -228,6 +228,28 @@ def test_packed_pieces_hold_the_tokenizers_ids(documents):
     assert max(ends.values()) <= 256 and len(ends) <= sum(ends.values()) / 256 * 1.2 + 1
 
 
+def test_words_are_encoded_together_and_like_whole_texts(monkeypatch):
+    import os
+
+    import pyarrow as pa
+
+    # made-up texts with odd marks, blanks and letters
+    ends = ["", ".", "!?", "',", "'s", "'s.", "***", ").", "\u0301", "…", "7", "<|endoftext|>", "-x"]
+    rng = np.random.default_rng(8)
+    words = [a + b for a in ("Rain", "ΟΔΟΣ", "straße", "don't", "İx", "", "42", "(cat") for b in ends]
+    texts = ["".join(w + blank for w, blank in zip(rng.choice(words, 40), rng.choice(list(" \n\t\r\x0b\x0c\x1f\x85\xa0"), 40))) for _ in range(60)]
+    texts = ["first", None, "", " \n ", *texts]
+    encoder = packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    ids, starts = encoder.encode(pa.array(texts)[1:])
+    want = [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts[1:]]
+    assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == want
+    one, alone = encoder._one, []
+    monkeypatch.setattr(encoder, "_one", lambda word: alone.append(word) or one(word))
+    encoder.kept.clear()
+    encoder.encode(pa.array([f"{a}{b}! {b}{a}; {a}{b}{a}?)" for a in "abcdefgh" for b in "stuvwxyz"]))
+    assert sorted(alone) == ["!", ";", "?)"]
+
+
 def test_mix_reaches_its_targets(documents):
     got = mixing.mix_sources(documents).collect()
     assert len(got) == documents.count()
